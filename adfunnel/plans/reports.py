@@ -20,16 +20,14 @@ from ..operators.ranking import top_k_per_group
 from ..operators.watermarks import has_new_data, source_watermark
 from ..sources.tables import read_table
 
-STAGE_COUNTS = [
-    stage_count("click").alias("clicks"),
-    stage_count("conversion").alias("conversions"),
-    stage_count("qualified").alias("qualified"),
-    stage_count("unqualified").alias("unqualified"),
-]
+# Report column names of the four stage counts.
+REPORT_COUNT_NAMES = {"click": "clicks", "conversion": "conversions", "qualified": "qualified", "unqualified": "unqualified"}
 
 
 def _stage_counts():
-    return [c for c in STAGE_COUNTS] + [F.sum("bid").cast("long").alias("spend")]
+    """The four stage counts and the spend over all stage events."""
+    counts = [stage_count(s).alias(n) for s, n in REPORT_COUNT_NAMES.items()]
+    return counts + [F.sum("bid").cast("long").alias("spend")]
 
 
 def _with_company(df: DataFrame, job: DataFrame) -> DataFrame:
