@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_codec import EVENT_FIELDS, decode_event, is_json_object, json_fields, message_text
+from ..functions.json_codec import EVENT_FIELDS, decode_event, is_json_object, message_text
 from ..functions.timeuuid import is_v1_uuid
 
 RECORD_COLUMNS = ["partition", "offset", "timestamp"]
@@ -31,10 +31,12 @@ def decode_records(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = RECORD_COLUMNS if keep is None else keep
     text = message_text("value")
-    with_text = messages.select(*keep, text.alias("_text"))
-    decoded = F.when(is_json_object("_text"), decode_event("_text"))
-    return with_text.select(*keep, "_text", decoded.alias("_e")).select(
-        *keep, "_text", *[F.col("_e")[f].alias(f) for f in EVENT_FIELDS]
+    with_text = messages.select(*keep, text.alias("_text")).withColumn(
+        "_obj", F.coalesce(is_json_object("_text"), F.lit(False))
+    )
+    decoded = F.when(F.col("_obj"), decode_event("_text"))
+    return with_text.select(*keep, "_text", "_obj", decoded.alias("_e")).select(
+        *keep, "_text", "_obj", *[F.col("_e")[f].alias(f) for f in EVENT_FIELDS]
     )
 
 
@@ -48,16 +50,21 @@ def reject_reason(text="_text") -> Column:
     t = F.col(text)
     return (
         F.when(t.isNull() | (t == ""), F.lit("no_value"))
-        .when(~F.coalesce(is_json_object(t), F.lit(False)), F.lit("not_json_object"))
+        .when(~F.col("_obj"), F.lit("not_json_object"))
         .when(F.col("create_time").isNull(), F.lit("no_id"))
         .when(~is_v1_uuid("create_time"), F.lit("bad_id"))
     )
 
 
+def with_raw_fields(decoded: DataFrame, text: str = "_text") -> DataFrame:
+    """Adds ``_raw``: the record's top-level fields as a map of raw texts (NULL when not one object)."""
+    return decoded.withColumn("_raw", F.when(F.col("_obj"), F.from_json(F.col(text), "map<string,string>")))
+
+
 def decode_outcome(text="_text") -> Column:
-    """The first decode outcome that applies to a decoded record (see ``DECODE_OUTCOMES``)."""
+    """The first decode outcome that applies to a record from :func:`with_raw_fields` (see ``DECODE_OUTCOMES``)."""
     t = F.col(text)
-    raw = json_fields(t)
+    raw = F.col("_raw")
     present = [F.map_contains_key(raw, f) for f in EVENT_FIELDS]
     mistyped = F.lit(False)
     for f, p in zip(EVENT_FIELDS, present):
@@ -67,7 +74,7 @@ def decode_outcome(text="_text") -> Column:
         missing = missing | ~p
     return (
         F.when(t.isNull() | (t == ""), F.lit("no_value"))
-        .when(~F.coalesce(is_json_object(t), F.lit(False)), F.lit("not_object"))
+        .when(~F.col("_obj"), F.lit("not_object"))
         .when(F.col("create_time").isNull(), F.lit("no_id"))
         .when(~is_v1_uuid("create_time"), F.lit("bad_id"))
         .when(mistyped, F.lit("mistyped"))

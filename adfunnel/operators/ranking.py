@@ -30,28 +30,41 @@ def top_k_per_group(
     return candidates.withColumn(rank_name, F.row_number().over(final).cast("int")).where(F.col(rank_name) <= k)
 
 
-def global_row_number(df: DataFrame, order: list[Column], split_key: Column, buckets: int = 1000, name: str = "row_number") -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: list[Column], split_key: Column, rows_per_range: int = 5_000_000, name: str = "row_number"
+) -> DataFrame:
     """Number every row 0, 1, 2, ... by ``order`` without one task sorting all rows.
 
     ``split_key`` is a numeric column that never decreases along ``order``
     (for example the microseconds of the leading time column). Its
-    approximate quantiles split the rows into about ``buckets`` ranges; each
-    range is numbered by its own window, and a range's first number is the
-    row count of the ranges before it, taken from a table with one row per
-    range. Equal ``split_key`` values always share a range.
+    approximate quantiles split the rows into ranges of about
+    ``rows_per_range`` rows, found for each row by binary search; each range
+    is numbered by its own window, and a range's first number is the row
+    count of the ranges before it, from a table with one row per range.
+    Equal ``split_key`` values always share a range.
     """
+    from pyspark.ml.feature import Bucketizer
+
     keyed = df.withColumn("_k", split_key.cast("double"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = keyed.agg(F.percentile_approx("_k", fractions, 10 * buckets)).first()[0] or []
-    bounds = sorted(set(b for b in bounds if b is not None))
-    splits = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    # Range index = number of bounds at or below the key; NULL keys form range -1.
-    rng = F.when(F.col("_k").isNull(), F.lit(-1)).otherwise(F.size(F.filter(splits, lambda b: b <= F.col("_k"))))
-    ranged = keyed.withColumn("_r", rng)
+    total = keyed.count()
+    ranges = max(1, min(100_000, -(-total // rows_per_range)))
+    bounds: list[float] = []
+    if ranges > 1:
+        fractions = [i / ranges for i in range(1, ranges)]
+        found = keyed.agg(F.percentile_approx("_k", fractions, max(10_000, 10 * ranges))).first()[0] or []
+        bounds = sorted(set(float(b) for b in found if b is not None))
+    keyed = keyed.fillna({"_k": float("nan")})
+    if bounds:
+        splits = [float("-inf")] + bounds + [float("inf")]
+        ranged = Bucketizer(splits=splits, inputCol="_k", outputCol="_b", handleInvalid="keep").transform(keyed)
+    else:
+        ranged = keyed.withColumn("_b", F.lit(0.0))
+    # NULL keys form their own range -1, numbered first as NULLs sort first.
+    ranged = ranged.withColumn("_r", F.when(F.isnan("_k"), F.lit(-1)).otherwise(F.col("_b").cast("int"))).drop("_b")
     local = Window.partitionBy("_r").orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
     sizes = ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: a window over at most ``buckets`` rows.
+    # One row per range.
     starts = sizes.select("_r", (F.sum("_n").over(Window.orderBy("_r")) - F.col("_n")).alias("_start"))
     return (
         numbered.join(F.broadcast(starts), "_r")

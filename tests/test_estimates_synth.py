@@ -128,3 +128,14 @@ def test_assign_time_uuid_brute_force(spark, folder):
         u = uuid.UUID(fields=(ticks & 0xFFFFFFFF, (ticks >> 32) & 0xFFFF, ((ticks >> 48) & 0x0FFF) | 0x1000, 0x80, 0x00, n))
         expected[row["create_time"]] = str(u)
     assert dict(zip(got["create_time"], got["new_id"])) == expected
+
+
+def test_row_numbering_independent_of_ranges(spark, folder):
+    from adfunnel.operators.ranking import global_row_number
+
+    timed = read_table(spark, folder, "tracking").where(F.col("ts").isNotNull())
+    order = [F.col("ts"), F.col("create_time")]
+    many = global_row_number(timed, order, F.unix_micros("ts"), rows_per_range=500, name="n")
+    one = global_row_number(timed, order, F.unix_micros("ts"), name="n")
+    assert many.exceptAll(one).count() == 0
+    assert many.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first()[:] == (0, timed.count() - 1, timed.count())

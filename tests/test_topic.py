@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.operators.messages import decode_outcome, decode_records, latest_per_id, first_per_id
+from adfunnel.operators.messages import decode_outcome, decode_records, first_per_id, latest_per_id, with_raw_fields
 from adfunnel.plans import topic
 from adfunnel.schemas import MESSAGE_SCHEMA
 
@@ -61,7 +61,7 @@ def test_outcomes_and_rejects(spark):
         '{"create_time":"%s","ts":"2024-01-01 10:00:00"}' % U1,
         '{"create_time":"%s","ts":"2024-01-01 10:00:00","job_id":1,"custom_track":"click","bid":null,"campaign_id":1,"group_id":1,"publisher_id":1}' % U1,
     ]
-    decoded = decode_records(records(spark, values))
+    decoded = with_raw_fields(decode_records(records(spark, values)))
     outcomes = [r["o"] for r in decoded.orderBy("offset").select(decode_outcome().alias("o")).collect()]
     assert outcomes == ["no_value", "no_value", "not_object", "no_id", "bad_id", "mistyped", "missing_field", "ok"]
     rejects = {r["offset"]: r["reason"] for r in topic.ingest_rejects(records(spark, values)).collect()}
