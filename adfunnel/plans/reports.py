@@ -35,7 +35,7 @@ def _with_company(df: DataFrame, job: DataFrame) -> DataFrame:
     return df.join(companies, df["job_id"] == companies["_job_key"], "left").drop("_job_key")
 
 
-# DuckDB: the stage events, the common start of the reference statements.
+# DuckDB: the stage events, the common start of the DuckDB statements below.
 STAGE_EVENTS_SQL = """
 WITH s AS (
   SELECT ts, job_id, custom_track,

@@ -1,4 +1,4 @@
-"""Each report and load equals its DuckDB reference statement over the same tables."""
+"""Each report and load equals its DuckDB statement over the same tables."""
 
 import pytest
 
@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, run, sql):
+def test_matches_duckdb_statement(spark, scale, name, run, sql):
     folder = data_dir(scale)
     assert_same_rows(run(spark, folder), sql, folder)
