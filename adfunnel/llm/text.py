@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,3 +32,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Separators that Python's own split() takes for white space and Unicode does not.
+_NOT_BLANK = re.compile("[\x1c-\x1f]")
+_UNICODE_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def white_space_chunks(text: str) -> list[str]:
+    """What stands between Unicode white space."""
+    return [c for c in _UNICODE_BLANK.split(text) if c] if _NOT_BLANK.search(text) else text.split()
