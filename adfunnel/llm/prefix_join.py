@@ -1,6 +1,6 @@
 """Near-duplicate documents by an n-gram Jaccard join with adaptive multi-match prefixes.
 
-A document is the set of its three-word shingles. Shingles are ordered from rare
+A document is the set of its word shingles. Shingles are ordered from rare
 to common, so that the first few of a document, its prefix, meet few others. Two
 similar documents share at least L shingles of prefixes lengthened by L - 1; each
 document picks the L that promises the fewest candidates.
@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .text import read_documents, written
 
-WORDS = 3
-#: Similarity in hundredths from which two documents are linked.
-SIMILARITY = 90
 #: Counters of the frequency sketch. Its size is fixed; shingles that share a counter only cost time.
 SKETCH = 1 << 16
 #: Largest number of shared prefix shingles that a document may ask for.
@@ -51,32 +48,32 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_hashes(text: str, hashes: WordHashes) -> np.ndarray:
+def shingle_hashes(text: str, hashes: WordHashes, size: int) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; fewer words than a shingle holds count as one."""
     words = text.encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(WORDS, len(words))
+    width = min(size, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         out = mixed(out + h[k : len(h) - width + 1 + k])
     return np.unique(out)
 
 
-def least_overlap(n: Column, m: Column) -> Column:
+def least_overlap(n: Column, m: Column, percent: int) -> Column:
     """Shingles that sets of n and m must share to be linked."""
-    return F.ceil(SIMILARITY * (n + m) / F.lit(100 + SIMILARITY))
+    return F.ceil(percent * (n + m) / F.lit(100 + percent))
 
 
-def _sketch(texts: DataFrame) -> np.ndarray:
+def _sketch(texts: DataFrame, size: int) -> np.ndarray:
     """How many (document, shingle) pairs fall on each counter, over all documents."""
 
     def counts(batches):
         hashes, total = WordHashes(), np.zeros(SKETCH, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total += np.bincount((shingle_hashes(text.as_py() or "", hashes) >> np.uint64(48)).astype(np.int64), minlength=SKETCH)
+                total += np.bincount((shingle_hashes(text.as_py() or "", hashes, size) >> np.uint64(48)).astype(np.int64), minlength=SKETCH)
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH), pa.int32()), pa.array(total)], ["i", "n"])
 
     rows = texts.mapInArrow(counts, "i int, n bigint").groupBy("i").agg(F.sum("n").alias("n")).collect()
@@ -86,9 +83,9 @@ def _sketch(texts: DataFrame) -> np.ndarray:
     return total
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per document (id, text): set size, digest and bytes of the set, prefix, and matches asked for."""
-    sketch = docs.sparkSession.sparkContext.broadcast(_sketch(docs.select("text")))
+    sketch = docs.sparkSession.sparkContext.broadcast(_sketch(docs.select("text"), size))
 
     def sets(batches):
         hashes, seen = WordHashes(), sketch.value
@@ -96,11 +93,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, digests, kept, prefixes, matches = [], [], [], [], []
             for text in batch.column(1):
-                s = shingle_hashes(text.as_py() or "", hashes)
+                s = shingle_hashes(text.as_py() or "", hashes, size)
                 n = len(s)
                 often = seen[(s >> np.uint64(48)).astype(np.int64)]
                 rare_first = np.lexsort((s, often))
-                base = n - -(-SIMILARITY * n // 100)
+                base = n - -(-percent * n // 100)
                 # Candidates of a prefix are at most the other holders of its shingles, divided by the matches asked for.
                 others = np.cumsum(np.maximum(often[rare_first][: base + MOST_MATCHES] - usual, 1))
                 asked = min(range(1, min(MOST_MATCHES, n - base) + 1), key=lambda k: others[base + k - 1] / k, default=0)
@@ -118,7 +115,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sets, "id bigint, n int, digest binary, kept binary, prefix array<bigint>, asked int")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("kept").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("kept").alias("y"))
@@ -133,21 +130,23 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 y = unpack(q.as_buffer())
                 both = np.sort(np.concatenate((x, y)))
                 shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= SIMILARITY * (len(x) + len(y) - shared))
+                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(compared, "a bigint, b bigint")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(id, n, component) for each row of ``docs`` (id bigint, text string).
 
+    Texts are linked when their sets of ``size``-word shingles, as written but for
+    the case of A to Z, have a Jaccard similarity of ``percent`` hundredths or more.
     The component is the smallest id that links reach. Null and empty texts have
     no shingles and stay alone. Rows with equal ids count as one document's
     texts; their null ids must be filled by the caller. An empty table gives an
     empty result.
     """
-    sets = written(shingle_sets(docs), "shingle-sets")
+    sets = written(shingle_sets(docs, size, percent), "shingle-sets")
     equal = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"))
     members = sets.select("id", "n", "digest").join(equal, "digest", "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     members = written(members, "equal-sets")
@@ -157,11 +156,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # The document in which a shingle comes earliest has the fewest rare shingles of its own, and resembles most others.
     centre = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("at", "id", "n")).alias("c")).where("holders > 1")
     shared = written(tokens.join(centre.select("token", "c"), "token"), "shared-shingles")
-    within = lambda n, m, at, most: F.col(at) < F.col(n) - least_overlap(F.col(n), F.col(m)) + most
-    sized = lambda n, m: (100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m))
+    within = lambda n, m, at, most: F.col(at) < F.col(n) - least_overlap(F.col(n), F.col(m), percent) + most
+    sized = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
     to_centre = shared.select("id", "n", "at", F.col("c.id").alias("b"), F.col("c.n").alias("m"), F.col("c.at").alias("bt")).where("id <> b")
     to_centre = to_centre.where(sized("n", "m") & within("n", "m", "at", MOST_MATCHES) & within("m", "n", "bt", MOST_MATCHES))
-    links = written(_linked(to_centre.select(F.col("id").alias("a"), "b").distinct(), sets), "links")
+    links = written(_linked(to_centre.select(F.col("id").alias("a"), "b").distinct(), sets, percent), "links")
     joined = written(connected_components(links), "joined")
 
     # What is left are documents of different components that share prefix shingles.
@@ -174,7 +173,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         (F.col("component") < F.col("component2")) & sized("n", "n2") & within("n", "n2", "at", asked) & within("n2", "n", "at2", asked)
     )
     pairs = met.groupBy(F.col("id").alias("a"), F.col("id2").alias("b")).agg(F.count(F.lit(1)).alias("found"), F.min(asked).alias("asked")).where("found >= asked")
-    more = _linked(pairs.select("a", "b"), sets)
+    more = _linked(pairs.select("a", "b"), sets, percent)
     all_links = written(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), "all-links")
     groups = connected_components(all_links)
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", "n", F.coalesce("component", "first").alias("component"))
@@ -194,4 +193,4 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 def run_prefix_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's set size and the smallest doc_id that near-copy links reach from it."""
     docs = read_documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text")
-    return near_copies(docs).select(F.col("id").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
+    return near_copies(docs, size=3, percent=90).select(F.col("id").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
