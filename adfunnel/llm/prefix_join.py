@@ -84,14 +84,14 @@ def _sketch(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """One row per document (id, text): set size, digest and bytes of the set, prefix, and matches asked for."""
+    """One row per document (id, text): set size, digest of the set, prefix, and matches asked for."""
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(docs.select("text"), size))
 
     def sets(batches):
         hashes, seen = WordHashes(), sketch.value
         usual = np.median(seen)
         for batch in batches:
-            sizes, digests, kept, prefixes, matches = [], [], [], [], []
+            sizes, digests, prefixes, matches = [], [], [], []
             for text in batch.column(1):
                 s = shingle_hashes(text.as_py() or "", hashes, size)
                 n = len(s)
@@ -103,22 +103,27 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 asked = min(range(1, min(MOST_MATCHES, n - base) + 1), key=lambda k: others[base + k - 1] / k, default=0)
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()))
-                kept.append(s.view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes())
                 prefixes.append(s[rare_first[: base + asked]].view(np.int64))
                 matches.append(asked)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(kept, pa.binary()),
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()),
                  pa.array(prefixes, pa.list_(pa.int64())), pa.array(matches, pa.int32())],
-                ["id", "n", "digest", "kept", "prefix", "asked"],
+                ["id", "n", "digest", "prefix", "asked"],
             )
 
-    return docs.select("id", "text").mapInArrow(sets, "id bigint, n int, digest binary, kept binary, prefix array<bigint>, asked int")
+    return docs.select("id", "text").mapInArrow(sets, "id bigint, n int, digest binary, prefix array<bigint>, asked int")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("kept").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("kept").alias("y"))
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough; only the sets of documents in ``pairs`` are made."""
+    pairs = written(pairs, "candidate-pairs")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+
+    def packed(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            sets = (shingle_hashes(t.as_py() or "", hashes, size).view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes() for t in batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(sets), pa.binary())], ["id", "kept"])
 
     def compared(batches):
         unpack = lambda b: np.pad(np.frombuffer(b, np.uint8).reshape(-1, KEPT_BYTES), ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel()
@@ -133,6 +138,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    sets = written(docs.select("id", "text").join(ids, "id", "left_semi").mapInArrow(packed, "id bigint, kept binary"), "compared-sets")
+    left, right = (sets.select(F.col("id").alias(i), F.col("kept").alias(k)) for i, k in (("a", "x"), ("b", "y")))
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(compared, "a bigint, b bigint")
 
 
@@ -160,7 +167,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     sized = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
     to_centre = shared.select("id", "n", "at", F.col("c.id").alias("b"), F.col("c.n").alias("m"), F.col("c.at").alias("bt")).where("id <> b")
     to_centre = to_centre.where(sized("n", "m") & within("n", "m", "at", MOST_MATCHES) & within("m", "n", "bt", MOST_MATCHES))
-    links = written(_linked(to_centre.select(F.col("id").alias("a"), "b").distinct(), sets, percent), "links")
+    links = written(_linked(to_centre.select(F.col("id").alias("a"), "b").distinct(), docs, size, percent), "links")
     joined = written(connected_components(links), "joined")
 
     # What is left are documents of different components that share prefix shingles.
@@ -173,7 +180,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         (F.col("component") < F.col("component2")) & sized("n", "n2") & within("n", "n2", "at", asked) & within("n2", "n", "at2", asked)
     )
     pairs = met.groupBy(F.col("id").alias("a"), F.col("id2").alias("b")).agg(F.count(F.lit(1)).alias("found"), F.min(asked).alias("asked")).where("found >= asked")
-    more = _linked(pairs.select("a", "b"), sets, percent)
+    more = _linked(pairs.select("a", "b"), docs, size, percent)
     all_links = written(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), "all-links")
     groups = connected_components(all_links)
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", "n", F.coalesce("component", "first").alias("component"))
