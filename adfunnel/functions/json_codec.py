@@ -46,8 +46,16 @@ def json_fields(text) -> Column:
     return F.when(F.json_object_keys(_col(text)).isNotNull(), F.from_json(_col(text), "map<string,string>"))
 
 
+def is_one_json_value(text) -> Column:
+    """Whether a text is exactly one JSON value, with nothing but white space around it."""
+    t = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & whole, F.lit(False))
+
+
 def is_json_object(text) -> Column:
-    return F.json_object_keys(_col(text)).isNotNull()
+    return is_one_json_value(text) & F.json_object_keys(_col(text)).isNotNull()
 
 
 def encode_event(*cols) -> Column:
@@ -64,5 +72,5 @@ def first_list_item(body) -> Column:
     """
     b = _col(body)
     first = F.get_json_object(b, "$[0]")
-    ok = F.try_parse_json(b).isNotNull() & (F.json_array_length(b) > 0) & F.json_object_keys(first).isNotNull()
+    ok = is_one_json_value(b) & (F.json_array_length(b) > 0) & F.json_object_keys(first).isNotNull()
     return F.when(ok, first)

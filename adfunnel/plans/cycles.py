@@ -26,6 +26,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ..functions.stages import is_stage
 from ..functions.time_buckets import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div, utc_date
@@ -33,7 +34,7 @@ from ..functions.timeuuid import uuid_time
 from ..functions.rounding import round_avg_bid
 from ..operators.cleaning import add_time_buckets, fill_event_defaults, filter_stage, filter_valid_events, stage_events
 from ..operators.funnel import enrich_company, hourly_funnel, tag_source
-from ..operators.watermarks import mark_literal, utc_timestamp_literal
+from ..operators.watermarks import mark_literal, read_mark, utc_timestamp_literal
 from ..schemas import EMPTY_WAREHOUSE_MARK, FACT_COLUMNS, GRAIN, STAGE_COUNT_COLUMNS, STAGES
 from ..session import run_folder
 from ..sources.tables import read_table
@@ -223,7 +224,7 @@ def recompute_cycle(tracking_now: DataFrame, job: DataFrame, fact_path: str, pre
     dates when ``previous_mark`` is None) from all events of those dates and
     replaces those date partitions only. Rerunning a cycle changes nothing.
     """
-    mark = tracking_now.agg(F.date_trunc("second", F.max("ts"))).first()[0]
+    mark = read_mark(tracking_now, F.date_trunc("second", F.max("ts")))
     if mark is None:
         return previous_mark
     events = tracking_now.where(F.col("ts").isNotNull())
@@ -242,13 +243,14 @@ def daily_backfill(tracking: DataFrame, job: DataFrame, fact_path: str, done_pat
     backfill resumes; rerunning a date rewrites the same partition.
     """
     spark = tracking.sparkSession
-    mark = tracking.agg(F.max("ts")).first()[0]
+    mark = read_mark(tracking, F.max("ts"))
     days = [r[0] for r in tracking.where(F.col("ts").isNotNull()).select(utc_date("ts").alias("d")).distinct().orderBy("d").collect()]
     done = set()
     try:
         done = {r[0] for r in spark.read.parquet(done_path).select("dates").collect()}
-    except Exception:
-        done = set()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
     for day in days:
         if day in done:
             continue

@@ -12,6 +12,7 @@ before the mark are never loaded. ``mode='recompute'`` in
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import stage_events
 from ..operators.funnel import finish_fact, hourly_funnel
-from ..operators.watermarks import mark_literal, source_watermark, utc_timestamp_literal
+from ..operators.watermarks import mark_literal, read_mark, source_watermark, utc_timestamp_literal
 from ..schemas import EMPTY_WAREHOUSE_MARK
 from ..session import run_folder
 from ..sources.tables import read_table, scan_tracking_since
@@ -60,13 +61,10 @@ class CycleResult:
 
 
 def stored_mark(spark: SparkSession, fact_path: str):
-    """The largest ``latest_modified_time`` on the fact, or the empty-fact default (a Python datetime)."""
+    """The largest ``latest_modified_time`` on the fact, or the empty-fact default (a datetime in UTC)."""
     fact = read_fact(spark, fact_path)
-    default = spark.range(1).select(utc_timestamp_literal(EMPTY_WAREHOUSE_MARK)).first()[0]
-    if fact is None:
-        return default
-    value = fact.agg(F.max("latest_modified_time")).first()[0]
-    return default if value is None else value
+    stored = None if fact is None else read_mark(fact, F.max("latest_modified_time"))
+    return stored or dt.datetime.fromisoformat(EMPTY_WAREHOUSE_MARK).replace(tzinfo=dt.timezone.utc)
 
 
 def incremental_cycle(tracking: DataFrame, job: DataFrame, fact_path: str) -> tuple[DataFrame, CycleResult]:
@@ -80,17 +78,13 @@ def incremental_cycle(tracking: DataFrame, job: DataFrame, fact_path: str) -> tu
     spark = tracking.sparkSession
     started = time.monotonic()
     m = stored_mark(spark, fact_path)
-    marks = source_watermark(tracking).first()
-    latest, s = marks["latest_ts"], marks["latest_second"]
-    m_sec = spark.range(1).select(F.date_trunc("second", mark_literal(m))).first()[0]
-    if s is None or s <= m_sec:
+    latest = read_mark(tracking, F.max("ts"))
+    s = latest and latest.replace(microsecond=0)
+    if s is None or s <= m.replace(microsecond=0):
         took = time.monotonic() - started
         log.info("no new data: source mark %s, warehouse mark %s (%.2fs)", s, m, took)
         return read_fact_or_empty(spark, fact_path).limit(0), CycleResult(m, s, False, 0, took)
-    # Bound the scan by the mark just read, so rows landing during the cycle
-    # wait for the next one instead of being loaded twice.
-    since = scan_tracking_since(tracking, m).where(F.col("ts") <= mark_literal(latest))
-    append_fact(build_fact(since, job, mark=s), fact_path)
+    append_fact(build_fact(scan_tracking_since(tracking, m), job, mark=s), fact_path)
     appended = read_fact(spark, fact_path).where(F.col("latest_modified_time") == mark_literal(s))
     took = time.monotonic() - started
     log.info("loaded events since %s with mark %s (%.2fs)", m, s, took)

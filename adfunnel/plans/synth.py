@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeuuid import time_uuid
 from ..operators.ranking import global_row_number
-from ..operators.watermarks import mark_literal
+from ..operators.watermarks import mark_literal, read_mark
 from ..session import run_folder
 from ..sources.tables import read_table
 
@@ -92,8 +92,7 @@ def run_assign_time_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_synthesize_events(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """As many stand-in events as the store holds, starting at its latest event time, appended to a new event table."""
     tracking = read_table(spark, data_dir, "tracking")
-    stats = tracking.agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("t")).first()
-    start = stats["t"] or dt.datetime(1970, 1, 1)
+    start = read_mark(tracking, F.max("ts")) or dt.datetime(1970, 1, 1)
     folder = run_folder(spark, "synthesize_events")
-    synthesize_events(tracking, stats["n"], seed, start).write.mode("append").parquet(f"{folder}/tracking")
+    synthesize_events(tracking, tracking.count(), seed, start).write.mode("append").parquet(f"{folder}/tracking")
     return spark.read.parquet(f"{folder}/tracking")

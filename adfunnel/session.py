@@ -2,13 +2,12 @@
 
 Jobs that write (fact loads, stream sinks, backfills) need a folder every
 executor can reach. They take it from the session's checkpoint directory,
-which a cluster points at shared storage; only when it is unset, as in local
-runs and tests, is a fresh local folder created and registered.
+which a cluster points at shared storage; where it is unset, a folder
+under the warehouse, which all executors share too, takes its place.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,14 +31,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a local one if unset."""
+    """The session's shared checkpoint folder, or one under the warehouse if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="adfunnel-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -67,3 +67,23 @@ def test_backfill_equals_full_load_and_resumes(spark, tables):
     same(got, want)
     again = cycles.daily_backfill(tracking, job, f"{root}/fact", f"{root}/done")
     same(again, want)
+
+
+def test_loads_do_not_depend_on_the_process_zone(spark, monkeypatch):
+    import time
+
+    from adfunnel.plans import loads
+
+    def rows():
+        return sorted(map(str, loads.run_incremental_load(spark, data_dir("sf0.001")).withColumn("latest_modified_time", F.unix_micros("latest_modified_time")).collect()))
+
+    monkeypatch.setenv("TZ", "UTC")
+    time.tzset()
+    expected = rows()
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert rows() == expected
+    finally:
+        monkeypatch.undo()
+        time.tzset()

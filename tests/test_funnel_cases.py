@@ -92,6 +92,6 @@ def test_three_recompute_cycles(spark):
     mark = recompute_cycle(tracking(spark, [a, b, c]), job(spark), fact, mark, day)
     again = recompute_cycle(tracking(spark, [a, b, c, d, e]), job(spark), fact, mark, day)
     recompute_cycle(tracking(spark, [a, b, c, d, e]), job(spark), fact, mark, day)
-    assert again == t(10, 45)
+    assert again == t(10, 45).replace(tzinfo=dt.timezone.utc)
     totals = spark.read.parquet(fact).groupBy("hours").agg(F.sum("clicks").alias("n")).collect()
     assert {r.hours: r.n for r in totals} == {10: 4, 9: 1}

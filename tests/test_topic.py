@@ -140,3 +140,15 @@ def test_append_tracking_rows_defaults(spark):
     by_job = sorted([(r["job_id"], r["custom_track"], r["bid"], r["campaign_id"]) for r in got], key=str)
     assert by_job == sorted([(5, "", 0, 0), (5, "", 0, 0), (None, "click", None, 0)], key=str)
     assert all(r["ts"] == clock for r in got)
+
+
+def test_only_one_json_value_decodes(spark):
+    from adfunnel.functions.json_codec import first_list_item, is_json_object
+
+    # Made-up records: text after the value, two values, a stray bracket, a repeated name.
+    rows = [('{"a":1}', True), ('{"a":1}{"a":2}', False), ('{"a":1} xyz', False), ('{"a":1}]', False), ('{"a":1,"a":2}', True), (" {} ", True), ("[1]", False), ("", False), (None, False)]
+    df = spark.createDataFrame(rows, "t string, want boolean")
+    assert [bool(r[0]) for r in df.select(is_json_object("t")).collect()] == [w for _, w in rows]
+    bodies = [('[{"a":1,"a":2}]', True), ('[{"a":1}] x', False), ("[]", False), ('{"a":1}', False)]
+    df = spark.createDataFrame(bodies, "t string, want boolean")
+    assert [r[0] is not None for r in df.select(first_list_item("t")).collect()] == [w for _, w in bodies]
