@@ -6,8 +6,8 @@ latest event second with the mark stored on the fact, and when the source is
 ahead it loads the events since the stored mark and stamps them with the new
 mark. Like the job it replaces, the cycle only appends: events in the boundary
 second are loaded again by the next cycle and events that arrive with a time
-before the mark are never loaded. ``mode='recompute'`` in
-:mod:`adfunnel.plans.recompute` is the corrected alternative.
+before the mark are never loaded. :func:`adfunnel.plans.cycles.recompute_cycle`
+is the corrected alternative.
 """
 
 from __future__ import annotations

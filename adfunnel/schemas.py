@@ -91,9 +91,14 @@ FACT_SCHEMA = T.StructType(
 )
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
+# The warehouse numbers the rows it stores.
+WAREHOUSE_FACT_SCHEMA = T.StructType([T.StructField("row_id", T.LongType())] + FACT_SCHEMA.fields)
+WAREHOUSE_FACT_COLUMNS = [f.name for f in WAREHOUSE_FACT_SCHEMA.fields]
+
 TABLE_SCHEMAS = {
     "tracking": TRACKING_SCHEMA,
     "job": JOB_SCHEMA,
     "messages": MESSAGE_SCHEMA,
     "api_responses": API_RESPONSE_SCHEMA,
+    "warehouse_fact": WAREHOUSE_FACT_SCHEMA,
 }

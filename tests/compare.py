@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("tracking", "job", "messages", "api_responses")
+TABLES = ("tracking", "job", "messages", "api_responses", "warehouse_fact")
 
 
 def data_dir(scale: str) -> str:

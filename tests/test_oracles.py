@@ -2,7 +2,7 @@
 
 import pytest
 
-from adfunnel.plans import loads, reports
+from adfunnel.plans import loads, repair, reports, statements
 
 from .compare import assert_same_rows, data_dir
 
@@ -31,6 +31,10 @@ CASES = [
     ("hourly_stage_metrics", reports.run_hourly_stage_metrics, reports.HOURLY_STAGE_METRICS_SQL),
     ("clean_events", reports.run_clean_events, reports.CLEAN_EVENTS_SQL),
     ("source_watermark", reports.run_source_watermark, reports.SOURCE_WATERMARK_SQL),
+    ("fact_dedup_by_measures", repair.run_fact_dedup_by_measures, repair.FACT_DEDUP_BY_MEASURES_SQL),
+    ("migrate_fact_to_grain", repair.run_migrate_fact_to_grain, repair.MIGRATE_FACT_TO_GRAIN_SQL),
+    ("complete_job_dimension", repair.run_complete_job_dimension, repair.COMPLETE_JOB_DIMENSION_SQL),
+    ("weekly_company_statement", statements.run_weekly_company_statement, statements.WEEKLY_COMPANY_STATEMENT_SQL),
     ("has_new_data", reports.run_has_new_data, reports.HAS_NEW_DATA_SQL),
 ]
 
