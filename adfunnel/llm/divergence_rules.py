@@ -1,8 +1,10 @@
 """Quality rules: does a document's make-up resemble its language?
 
 A document is described by two histograms, of character classes and of its
-language's commonest words. Both are compared with the histogram of all documents
-in that language by Jensen-Shannon distance. Documents too short for a stable
+language's commonest words. The few commonest words have a bin each; the others
+share bins by their rank, which keeps the histogram of a short text stable. Both
+are compared with the histogram of all documents in that language by
+Jensen-Shannon distance. Documents too short for a stable
 histogram are judged by the plain counts alone.
 """
 
@@ -16,8 +18,15 @@ from .text import BLANK, let, read_documents
 #: Character classes as regular-expression sets; what none of them holds is the last class.
 CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\x20\x09-\x0D", r".,;:!?'\"()\-")
 SYMBOLS = r"#*$%&|<>"
-COMMON_WORDS = 8
-#: Largest distances at which a document still counts as text of its language.
+#: Common words of a language, and the ranks (from 0) at which their bins start.
+COMMON_WORDS = 256
+BIN_STARTS = (0, 1, 2, 3, 4, 5, 6, 7, 8, 16, 32, 64, 128)
+#: A letter for each bin, the last for all other words.
+BINS = "abcdefghijklmn"
+#: Lists over which the common words are dealt by hash, so that looking up a word compares it with few others.
+WORD_LISTS = 256
+#: Largest distances at which a document still counts as text of its language. In natural
+#: languages, a text without any of the common words is about 0.5 away.
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.32
 #: Fewer characters or words than these give no stable histogram.
@@ -90,11 +99,20 @@ def language_references(docs: DataFrame, common: int = COMMON_WORDS) -> DataFram
     first = Window.partitionBy("lang", F.pmod(F.hash("word"), F.lit(64))).orderBy(F.desc("count"), "word")
     last = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = counts.withColumn("r", F.row_number().over(first)).where(F.col("r") <= common).withColumn("r", F.row_number().over(last)).where(F.col("r") <= common)
-    listed = top.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("r", "word", "count"))).alias("t"))
+    bin_of = F.substring(F.lit(BINS), sum((F.col("r") > start).cast("int") for start in BIN_STARTS), F.lit(1))
     total = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    shares = lambda t: F.transform(t, lambda x: x["count"] / F.col("total"))
-    words = listed.join(total, "lang").select(
-        "lang", F.transform("t", lambda x: x["word"]).alias("ref_words"), shares(F.col("t")).alias("ref_shares")
+    listed = top.select("lang", "word", "count", bin_of.alias("bin"), word_list(F.col("word")).alias("list"))
+    listed = listed.groupBy("lang").agg(F.collect_list(F.struct("word", "count", "bin", "list")).alias("t")).join(total, "lang")
+    held = lambda b: F.aggregate(F.filter("t", lambda x: x["bin"] == b), F.lit(0).cast("bigint"), lambda n, x: n + x["count"])
+    shares = [held(b) / F.col("total") for b in BINS[:-1]]
+    in_list = lambda i: F.filter("t", lambda x: x["list"] == i)
+    lists = F.sequence(F.lit(0), F.lit(WORD_LISTS - 1))
+    words = listed.select(
+        "lang",
+        F.transform(lists, lambda i: F.transform(in_list(i), lambda x: x["word"])).alias("ref_words"),
+        # Place 0 is for words that the list does not hold.
+        F.transform(lists, lambda i: F.concat(F.array(F.lit(BINS[-1])), F.transform(in_list(i), lambda x: x["bin"]))).alias("ref_bins"),
+        let(F.array(*shares), lambda s: F.concat(s, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(s, F.lit(0.0), lambda a, b: a + b))))).alias("ref_shares"),
     )
     return classes.join(words, "lang", "left")
 
@@ -109,7 +127,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     references = language_references(docs)
     text = F.coalesce("text", F.lit(""))
     base = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"), words_of(text).alias("words"))
-    counted = base.join(references, "lang", "left").select(
+    # One small row per language; sending them to the texts spares a shuffle in which a language is a single key.
+    counted = base.join(F.broadcast(references), "lang", "left").select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -118,7 +137,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         repeated_window_words(F.col("words")).alias("n_repeat_words"),
         F.char_length("text").alias("n_chars"),
         divergence(class_counts(F.col("text")), F.col("ref_classes")).alias("class_distance"),
-        word_distance(F.col("words"), F.col("ref_words"), F.col("ref_shares")).alias("word_distance"),
+        word_distance(F.col("words"), F.col("ref_words"), F.col("ref_bins"), F.col("ref_shares")).alias("word_distance"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     unlike = ((F.col("n_chars") >= MIN_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (
@@ -127,14 +146,17 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.coalesce(unlike, F.lit(False)))
 
 
-def word_distance(words: Column, common: Column, shares: Column) -> Column:
-    """Distance of a document's shares of the common words, all other words as one, from the language's."""
-    # Each word stands between two blanks of its own, so that replacing it counts it.
-    spaced = F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" "))
-    share = lambda t, c: (F.octet_length(t) - F.octet_length(F.replace(t, F.concat(F.lit(" "), c, F.lit(" "))))) / (F.octet_length(c) + 2) / F.size(words)
-    seen = let(spaced, lambda t: F.transform(common, lambda c: share(t, c)))
-    rest = lambda s: F.concat(s, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(s, F.lit(0.0), lambda a, b: a + b))))
-    return F.when(F.size(words) >= MIN_WORDS, divergence(let(seen, rest), rest(shares)))
+def word_list(word: Column) -> Column:
+    """The list in which a common word stands."""
+    return F.pmod(F.hash(word), F.lit(WORD_LISTS))
+
+
+def word_distance(words: Column, common: Column, bins: Column, shares: Column) -> Column:
+    """Distance of a document's histogram of common words, all other words in one bin, from the language's."""
+    bin_of = lambda w: F.get(F.get(bins, word_list(w)), F.array_position(F.get(common, word_list(w)), w).cast("int"))
+    held = lambda t, b: (F.octet_length(t) - F.octet_length(F.replace(t, F.lit(b), F.lit("")))).cast("double")
+    seen = let(F.array_join(F.transform(words, bin_of), ""), lambda t: F.array(*[held(t, b) for b in BINS]))
+    return F.when(F.size(words) >= MIN_WORDS, divergence(seen, shares))
 
 
 def run_divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -116,6 +117,15 @@ def test_quality_counts(docs):
         assert not (got[i].base_failed and got[i].kept)
 
 
+def test_text_under_another_language_is_rejected(spark):
+    # Made-up languages, each of 100 words about equally common.
+    draw = random.Random(5)
+    text = lambda lang: " ".join(f"{lang}{draw.randrange(100)}" for _ in range(120))
+    rows = [(i, text("xa" if i % 2 else "yo"), "xa" if i % 2 else "yo") for i in range(80)] + [(80, text("yo"), "xa"), (81, text("xa"), "yo")]
+    got = by_id(divergence_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id int, text string, lang string")), "doc_id")
+    assert {i for i, r in got.items() if not r.kept} == {80, 81}
+
+
 def test_events_fold_into_messages(spark):
     # A made-up log: a streamed answer, regenerated once, and a question edited afterwards.
     log = [(1, 1, 1, "message", "user", "helo"), (1, 2, 2, "delta", "assistant", "Hi "), (1, 3, 2, "delta", "assistant", "you"),
