@@ -57,7 +57,7 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def anchor_table(texts: DataFrame) -> DataFrame:
-    """One row per anchor of each text (key, text): its phrase, its windows' hashes and the digest of them all.
+    """One row per anchor of each text (key, text): its phrase, half of each window's hash and the digest of them all.
 
     ``before`` is how many words the first window starts ahead of the anchor.
     """
@@ -91,8 +91,11 @@ def anchor_table(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInArrow(found, "key bigint, at int, phrase bigint, before int, digest bigint, windows array<int>")
 
 
-def recurring_windows(table: DataFrame) -> DataFrame:
-    """(key, at, mask): anchors with recurring windows; bit i of the mask stands for the window that starts i words ahead."""
+def recurring_windows(table: DataFrame, texts: DataFrame) -> DataFrame:
+    """(key, at, mask): anchors with recurring windows; bit i of the mask stands for the window that starts i words ahead.
+
+    ``table`` holds the anchors of ``texts`` (key, text).
+    """
     contexts = table.groupBy("phrase", "before", "digest").agg(F.count(F.lit(1)).alias("copies"))
     phrases = contexts.groupBy("phrase").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("contexts")).where("all > 1")
     candidates = written(table.join(phrases, "phrase"), "phrase-candidates")
@@ -102,7 +105,32 @@ def recurring_windows(table: DataFrame) -> DataFrame:
     each = candidates.where("contexts > 1").select("key", "at", "phrase", "before", F.posexplode("windows").alias("i", "window")).withColumn("ahead", F.col("before") - F.col("i"))
     twice = each.groupBy("phrase", "ahead", "window").count().where("count > 1").drop("count")
     mixed_ones = each.join(twice, ["phrase", "ahead", "window"]).groupBy("key", "at").agg(F.bit_or(F.expr("shiftleft(1, ahead)")).alias("mask"))
-    return same.union(mixed_ones)
+    return same.union(without_chance_matches(written(mixed_ones, "half-matched"), texts))
+
+
+def without_chance_matches(spots: DataFrame, texts: DataFrame) -> DataFrame:
+    """``spots`` (key, at, mask) without the windows whose full hash occurs once: they met another in half of it only."""
+
+    def hashed(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            parts = [[] for _ in range(5)]
+            for key, text, here in zip(*(batch.column(i) for i in range(3))):
+                words = text.as_py().encode("utf-8", "surrogatepass").split()
+                h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+                at, mask = (np.array([s[c] for s in here.as_py()], np.int64) for c in ("at", "mask"))
+                row, ahead = np.nonzero(mask[:, None] >> np.arange(PLACES) & 1)
+                at = at[row]
+                for part, values in zip(parts, (np.full(len(at), key.as_py()), at, ahead, run_hashes(h, PHRASE)[at].view(np.int64), run_hashes(h, WINDOW)[at - ahead].view(np.int64))):
+                    part.append(values)
+            if parts[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p), t) for p, t in zip(parts, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))], ["key", "at", "ahead", "phrase", "window"])
+
+    listed = spots.groupBy("key").agg(F.collect_list(F.struct("at", "mask")).alias("spots"))
+    full = texts.join(listed, "key").select("key", "text", "spots").mapInArrow(hashed, "key bigint, at int, ahead int, phrase bigint, window bigint")
+    once = full.groupBy("phrase", "ahead", "window").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("at").alias("at")).where("n = 1")
+    chance = once.groupBy("key", "at").agg(F.bit_or(F.expr("shiftleft(1, ahead)")).alias("chance"))
+    return spots.join(chance, ["key", "at"], "left").select("key", "at", F.expr("mask & ~coalesce(chance, 0)").alias("mask")).where("mask <> 0")
 
 
 def _mark(words: list[bytes], joined: bytes, automaton, recurring: dict, hashes: WordHashes) -> np.ndarray:
@@ -133,7 +161,7 @@ def without_recurring(docs: DataFrame) -> DataFrame:
     # Rows with equal id and text share a key; the occurrences of both count.
     rows = docs.select("id", "text", F.xxhash64("id", "text").alias("key"))
     table = written(anchor_table(rows), "anchors")
-    spots = recurring_windows(table)
+    spots = recurring_windows(table, rows)
     words = table.agg(F.sum(F.size("windows"))).first()[0] or 0
     shards = max(1, words // SHARD_WORDS + 1) * 4
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")

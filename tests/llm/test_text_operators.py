@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,22 @@ def test_recurring_passages(docs):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone))
 
 
+def test_passages_that_agree_in_half_a_hash_stay(spark):
+    # Made-up passages of 35 words that differ in the last one only, tried until two agree in the upper half of their hashes.
+    start, hashes, seen = [f"start{i}" for i in range(34)], prefix_join.WordHashes(), {}
+    h = np.array([hashes[w.encode()] for w in start], np.uint64)
+    ends = np.array([hashes[b"end%d" % i] for i in range(400_000)], np.uint64)
+    sums = (h * phrase_automata._POWERS[:34]).sum(dtype=np.uint64) + ends * phrase_automata._POWERS[34]
+    for i, half in enumerate((prefix_join.mixed(sums) >> np.uint64(32)).tolist()):
+        if half in seen:
+            break
+        seen[half] = i
+    rows = [(k, " ".join([*start, f"end{e}"])) for k, e in enumerate((seen[half], i))]
+    assert i != seen[half]
+    got = phrase_automata.without_recurring(spark.createDataFrame(rows, "id bigint, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
 
