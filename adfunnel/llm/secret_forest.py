@@ -1,7 +1,7 @@
 """Secret scanning: candidates by pattern, false positives removed by a random forest.
 
-A candidate is a long run of key-like characters with a digit in it. The forest
-judges its length, the changes between character classes, how much of it common
+A candidate is a value assigned to a credential's name, whatever it looks like, or
+a long run of key-like characters with a digit in it. The forest judges its length, the changes between character classes, how much of it common
 words cover, the document's path, and the words around it. It learns from
 labelled findings; where a caller has none, findings that their surroundings or
 their form settle serve as labels.
@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 
 from .text import read_documents, written
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]{0,80}[0-9])[A-Za-z0-9+/_=\-]{16,}"
+#: A credential's name up to the value assigned to it. Its length is bounded, as what looks back must be.
+NAME = r"(?i:token|secret|passw(?:or)?d|pwd|passphrase|api.?key|access.?key|private.?key|credential|auth(?:orization)?|bearer)s?(?![a-z])[\w\-]{0,20}"
+ASSIGNED = NAME + r"[\"'`]?\s{0,20}[:=]>?\s{0,20}(?:(?i:bearer|basic)\s)?"
+#: A quoted value ends at its closing quote, any other at white space, without the punctuation before it.
+VALUES = [rf"(?<={ASSIGNED}{q})[^\n{q}][^\n]*?(?<!\\)(?={q})" for q in "\"'`"] + [rf"(?<={ASSIGNED}[\"'`]?)(?![\"'`]|(?i:bearer|basic)\s)\S*[^\s,;.)\]}}\"'`]"]
+#: Most places are passed over by the short look back for an assignment.
+AFTER_NAME = rf"(?<=[:=]>?\s{{0,20}}(?:(?i:bearer|basic)\s)?[\"'`]?)(?=\S)(?:{'|'.join(VALUES)})"
+#: A run starts behind the name and sign of an assignment, not with them.
+LONG_RUN = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{{0,80}}[0-9])(?![\w\-]{{0,40}}?{NAME}\s{{0,20}}[:=])[A-Za-z0-9+/_\-]{{16,}}={{0,2}}"
+CANDIDATE = f"{AFTER_NAME}|{LONG_RUN}"
+#: Values that name no credential: types, blanks to fill in, and code that fetches the value.
+NO_VALUE = r"^(?i:true|false|none|null|nil|undefined|string|str|text|required|optional|yes|no)$|^[$<{%]|^[A-Za-z_][\w.]*[(\[]"
 #: Characters kept on each side of a candidate.
 AROUND = 48
 #: Words that speak for plain text inside a candidate.
@@ -60,15 +71,26 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
         "quoted": flag(before.rlike(r"[\"'`]$") & after.rlike(r"^[\"'`]")),
         "credential_word": flag(before.rlike(CREDENTIAL_WORDS)),
         "harmless_word": flag(before.rlike(HARMLESS_WORDS)),
+        "no_value": flag(value.rlike(NO_VALUE)),
+        "prose": flag(in_prose(value, before, after)),
         "placeholder_path": flag(path.rlike(PLACEHOLDER_PATHS)),
     }
 
 
-def settled_label(value: Column, before: Column) -> Column:
-    """1 for a value assigned to a credential's name, 0 for plain numbers, single characters repeated and named digests, else null."""
-    credential = before.rlike(CREDENTIAL_WORDS + r"[\w\-]{0,20}[\"'`]?\s*[:=]>?\s*[\"'`]?$")
-    plain = value.rlike(r"^[0-9\-]+$|^(.)\1+$") | before.rlike(HARMLESS_WORDS + r"\W{0,4}$")
-    return F.when(plain, 0).when(credential, 1)
+def in_prose(value: Column, before: Column, after: Column) -> Column:
+    """Whether a value is an unquoted word that a sentence goes on from."""
+    return value.rlike(r"^[A-Za-z]+$") & ~before.rlike(r"[\"'`]$") & after.rlike(r"^,? [a-z]+\b(?!\s*[:=])")
+
+
+def settled_label(value: Column, before: Column, after: Column) -> Column:
+    """1 for a value assigned to a credential's name, 0 for what is plainly none, else null.
+
+    Plainly none are words of a sentence, values that name no credential, named
+    digests, and plain numbers or repeated characters without a credential's name.
+    """
+    credential = before.rlike(ASSIGNED + r"[\"'`]?$")
+    none = value.rlike(NO_VALUE) | in_prose(value, before, after) | before.rlike(HARMLESS_WORDS + r"\W{0,4}$")
+    return F.when(none, 0).when(credential, 1).when(value.rlike(r"^[0-9\-]+$|^(.)\1+$"), 0)
 
 
 def judge_findings(found: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -79,7 +101,7 @@ def judge_findings(found: DataFrame, labelled: DataFrame | None = None) -> DataF
     as a secret.
     """
     if labelled is None:
-        labelled = found.withColumn("label", settled_label(F.col("value"), F.col("before"))).where("label is not null")
+        labelled = found.withColumn("label", settled_label(F.col("value"), F.col("before"), F.col("after"))).where("label is not null")
     seen = features(*(F.col(c) for c in ("value", "before", "after", "path")))
     sample = labelled.select(F.col("label").cast("double").alias("label"), *[c.alias(n) for n, c in seen.items()], F.xxhash64("value", "before").alias("h"))
     part = lambda label: sample.where(F.col("label") == label).orderBy("h").limit(LEARN_FROM)

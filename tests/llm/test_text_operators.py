@@ -165,6 +165,17 @@ def test_secrets_are_redacted(spark):
     assert texts[1] == 'text token = "<secret>" more' and texts[2] == rows[2][1] and texts[60] == "" and texts[None] is None
 
 
+def test_short_and_plain_credentials_are_redacted(spark):
+    # Made-up credentials; the last texts hold none.
+    secret = ['password = "Tr0ub4dor&3"', "api_key = hunter2hunter2", 'secret: "correcthorsebatterystaple"', "API_KEY=hunter2hunter2", "pwd: 'two words'", "token = 123456"]
+    plain = ["the secret: never give up", "password: required", "author: Smith", "token = read_token(path)"]
+    accounts = [f"account {10**15 + i} paid" for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(secret * 5 + plain * 5 + accounts)], "doc_id int, text string, source string")
+    texts = [r.text for r in secret_forest.redact_secrets(docs).orderBy("doc_id").collect()]
+    assert texts[:6] == ['password = "<secret>"', "api_key = <secret>", 'secret: "<secret>"', "API_KEY=<secret>", "pwd: '<secret>'", "token = <secret>"]
+    assert texts[30:] == plain * 5 + accounts
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
