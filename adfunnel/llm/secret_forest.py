@@ -97,8 +97,8 @@ def judge_findings(found: DataFrame, labelled: DataFrame | None = None) -> DataF
     """``found`` with ``probability`` and ``is_secret``.
 
     ``labelled`` holds value, before, after, path and label (0 or 1). Without
-    labels of both kinds nothing can be told apart, and every candidate counts
-    as a secret.
+    labels of both kinds there is nothing to learn, and only findings that their
+    surroundings settle as credentials count as secrets.
     """
     if labelled is None:
         labelled = found.withColumn("label", settled_label(F.col("value"), F.col("before"), F.col("after"))).where("label is not null")
@@ -107,7 +107,8 @@ def judge_findings(found: DataFrame, labelled: DataFrame | None = None) -> DataF
     part = lambda label: sample.where(F.col("label") == label).orderBy("h").limit(LEARN_FROM)
     sample = written(part(1).union(part(0)).drop("h"), "labelled-findings")
     if sample.select("label").distinct().count() < 2:
-        return found.withColumn("probability", F.lit(1.0)).withColumn("is_secret", F.lit(True))
+        settled = F.coalesce(settled_label(F.col("value"), F.col("before"), F.col("after")) == 1, F.lit(False))
+        return found.withColumn("probability", settled.cast("double")).withColumn("is_secret", settled)
     assemble = VectorAssembler(inputCols=list(seen), outputCol="features")
     forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=11, labelCol="label").fit(assemble.transform(sample))
     judged = forest.transform(assemble.transform(found.select("*", *[c.alias(n) for n, c in seen.items()])))

@@ -176,6 +176,15 @@ def test_short_and_plain_credentials_are_redacted(spark):
     assert texts[30:] == plain * 5 + accounts
 
 
+def test_one_kind_of_finding_is_judged_by_its_surroundings(spark):
+    # Made-up account numbers, identifiers and credentials.
+    plain = [f"account {10**15 + i} paid, see item {hashlib.sha1(str(i).encode()).hexdigest()}" for i in range(5)]
+    secret = [f'token = "key{i}"' for i in range(5)]
+    for texts, expected in ((plain, plain), (secret, ['token = "<secret>"'] * 5)):
+        docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+        assert [r.text for r in secret_forest.redact_secrets(docs).orderBy("doc_id").collect()] == expected
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
