@@ -28,7 +28,12 @@ def utc_timestamp_literal(text: str) -> Column:
 def read_mark(df: DataFrame, mark: Column) -> dt.datetime | None:
     """An aggregated time as a datetime in UTC, whatever the zone of the Python process; None if there is none."""
     micros = df.agg(F.unix_micros(mark)).first()[0]
-    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return None if micros is None else utc_moment(micros)
+
+
+def utc_moment(micros: int) -> dt.datetime:
+    """Epoch microseconds as a datetime in UTC."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def warehouse_watermark(fact: DataFrame | None) -> Column:

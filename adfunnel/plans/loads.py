@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import stage_events
 from ..operators.funnel import finish_fact, hourly_funnel
-from ..operators.watermarks import mark_literal, read_mark, source_watermark, utc_timestamp_literal
+from ..operators.watermarks import mark_literal, read_mark, source_watermark, utc_moment
 from ..schemas import EMPTY_WAREHOUSE_MARK
 from ..session import run_folder
 from ..sources.tables import read_table, scan_tracking_since
-from ..sources.warehouse import append_fact, read_fact, read_fact_or_empty
+from ..sources.warehouse import append_fact, fact_table, read_fact, read_fact_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -62,23 +62,26 @@ class CycleResult:
 
 def stored_mark(spark: SparkSession, fact_path: str):
     """The largest ``latest_modified_time`` on the fact, or the empty-fact default (a datetime in UTC)."""
-    fact = read_fact(spark, fact_path)
-    stored = None if fact is None else read_mark(fact, F.max("latest_modified_time"))
-    return stored or dt.datetime.fromisoformat(EMPTY_WAREHOUSE_MARK).replace(tzinfo=dt.timezone.utc)
+    marks = [p["mark_us"] for p in fact_table(spark, fact_path).parts() if p["mark_us"] is not None]
+    return utc_moment(max(marks)) if marks else dt.datetime.fromisoformat(EMPTY_WAREHOUSE_MARK).replace(tzinfo=dt.timezone.utc)
 
 
-def incremental_cycle(tracking: DataFrame, job: DataFrame, fact_path: str) -> tuple[DataFrame, CycleResult]:
+def incremental_cycle(tracking: DataFrame, job: DataFrame, fact_path: str, latest: dt.datetime | None = None) -> tuple[DataFrame, CycleResult]:
     """One change-capture cycle against the fact at ``fact_path``.
 
-    Reads the stored mark M from the fact (so a restarted loop continues where
+    Reads the stored mark M from the fact's log (so a restarted loop continues where
     it stopped) and the source mark S, the latest event time cut to seconds.
     When S is after M, the events with ``ts >= M`` are loaded with S as their
     stamp. Returns the appended rows and a summary with the cycle's duration.
+
+    ``latest`` is a time that no event is after, if the caller knows one; a cycle that
+    it shows to have no new data reads no events.
     """
     spark = tracking.sparkSession
     started = time.monotonic()
     m = stored_mark(spark, fact_path)
-    latest = read_mark(tracking, F.max("ts"))
+    if latest is None or latest.replace(microsecond=0) > m.replace(microsecond=0):
+        latest = read_mark(tracking, F.max("ts"))
     s = latest and latest.replace(microsecond=0)
     if s is None or s <= m.replace(microsecond=0):
         took = time.monotonic() - started

@@ -16,7 +16,7 @@ from ..operators.funnel import COUNT_COLUMNS, MEASURES
 from ..schemas import FACT_COLUMNS, GRAIN, SOURCE_NAME, WAREHOUSE_FACT_COLUMNS, WAREHOUSE_FACT_SCHEMA
 from ..session import run_folder
 from ..sources.tables import read_table
-from ..sources.warehouse import append_fact, read_fact, replace_fact_dates
+from ..sources.warehouse import append_fact, fact_table, read_fact, replace_fact_dates
 
 CONTENT = GRAIN + MEASURES + COUNT_COLUMNS
 
@@ -35,10 +35,6 @@ def removed_repeats(fact: DataFrame, repaired: DataFrame) -> DataFrame:
     return fact.join(kept, alike).where("row_id <> kept_row_id").select(*WAREHOUSE_FACT_COLUMNS, "kept_row_id")
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(WAREHOUSE_FACT_SCHEMA).parquet(path).select(*WAREHOUSE_FACT_COLUMNS)
-
-
 def repair_fact(spark: SparkSession, fact_path: str, removed_path: str) -> DataFrame:
     """Replace the stored fact by its rows without repeats; the removed rows are listed at ``removed_path``.
 
@@ -46,12 +42,13 @@ def repair_fact(spark: SparkSession, fact_path: str, removed_path: str) -> DataF
     the result replaces the whole table. Running it again changes nothing.
     """
     work = f"{run_folder(spark, 'repair')}/fact"
-    fact = _stored(spark, fact_path)
+    table = fact_table(spark, fact_path)
+    fact = table.read()
     dedup_by_measures(fact).write.parquet(work)
-    repaired = _stored(spark, work)
+    repaired = spark.read.schema(WAREHOUSE_FACT_SCHEMA).parquet(work)
     removed_repeats(fact, repaired).write.mode("append").parquet(removed_path)
     replace_fact_dates(repaired, fact_path)
-    return _stored(spark, fact_path)
+    return table.read()
 
 
 def fact_by_grain(fact: DataFrame) -> DataFrame:

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from ..schemas import MESSAGE_SCHEMA
 
-KAFKA_READ_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+#: What one micro-batch takes at most, so that a new stream over a long topic does not read it all at once.
+FILES_PER_BATCH = 4
+OFFSETS_PER_BATCH = 20_000_000
+
+KAFKA_READ_DEFAULTS = {"startingOffsets": "earliest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": str(OFFSETS_PER_BATCH)}
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -28,21 +32,19 @@ def read_topic_stream(
     path: str | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The topic as a stream from the earliest record.
 
     ``fmt='kafka'`` needs ``kafka.bootstrap.servers`` and ``subscribe`` in
-    ``options``; lost offsets are tolerated. For files, ``path`` is a folder
-    or a glob of Parquet files.
+    ``options``; lost offsets are tolerated, and ``maxOffsetsPerTrigger`` changes the
+    size of a batch. For files, ``path`` is a folder or a glob of Parquet files, and
+    a batch takes ``max_files_per_trigger`` of them.
     """
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
         return reader.options(**{**KAFKA_READ_DEFAULTS, **(options or {})}).load()
-    reader = reader.schema(MESSAGE_SCHEMA).options(**(options or {}))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).options(**(options or {})).load(path)
 
 
 def single_file_glob(path: str) -> str:

@@ -1,102 +1,57 @@
 """The warehouse fact table.
 
-The fact is stored as Parquet files partitioned by ``dates``: appends add
-files, and a recompute replaces whole date partitions with dynamic partition
-overwrite, leaving other dates alone. JDBC readers and writers are provided
-for a relational warehouse; they need the database's JDBC driver on the
-classpath.
+The fact is stored as parts by date with a log of the live ones, see
+:mod:`adfunnel.sources.parts`: an append adds parts, and a recompute puts new parts
+in the place of all those of its dates in one step, so a reader sees the old fact
+or the new one. Read it with :func:`read_fact`. For a relational warehouse use
+Spark's JDBC source on the result of a load.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import FACT_COLUMNS, FACT_SCHEMA
+from ..schemas import FACT_COLUMNS, FACT_SCHEMA, WAREHOUSE_FACT_SCHEMA
+from .parts import PartTable
+
+#: What stands for the date of rows without one.
+NO_DATE = "none"
+
 
+def fact_table(spark: SparkSession, path: str) -> PartTable:
+    """The stored fact, with the warehouse's ``row_id``, which is null in rows that never had one."""
+    date = F.coalesce(F.col("dates").cast("string"), F.lit(NO_DATE))
+    return PartTable(spark, path.rstrip("/"), WAREHOUSE_FACT_SCHEMA, date, ["hours", "job_id"], stats={"mark_us": F.max(F.unix_micros("latest_modified_time"))})
 
-def _clustered(fact: DataFrame) -> DataFrame:
-    # Range-partition on the partition column and hour: each task writes a few
-    # date folders with rows in order, instead of every task writing to every date.
-    return fact.repartitionByRange("dates", "hours", "job_id")
+
+def _with_row_id(fact: DataFrame) -> DataFrame:
+    return fact if "row_id" in fact.columns else fact.withColumn("row_id", F.lit(None).cast("long"))
 
 
 def append_fact(fact: DataFrame, path: str) -> None:
-    """Append fact rows to the date-partitioned table at ``path``."""
-    _clustered(fact).write.mode("append").partitionBy("dates").parquet(path)
+    """Append fact rows to the table at ``path``."""
+    fact_table(fact.sparkSession, path).add(_with_row_id(fact))
+
 
+def replace_fact_dates(fact: DataFrame, path: str, dates: Iterable[str] | None = None) -> None:
+    """Put ``fact`` in the place of all stored rows of its dates; other dates are untouched.
 
-def replace_fact_dates(fact: DataFrame, path: str) -> None:
-    """Replace the date partitions present in ``fact``; other dates are untouched."""
-    (
-        _clustered(fact)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dates")
-        .parquet(path)
-    )
+    ``dates`` names the dates to replace (``yyyy-MM-dd``, or ``NO_DATE``); one without
+    rows in ``fact`` is empty afterwards.
+    """
+    fact_table(fact.sparkSession, path).add(_with_row_id(fact), replace=dates, replace_added=True)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
     """The fact table at ``path`` in the fact's column order, or None when it does not exist."""
-    try:
-        df = spark.read.schema(FACT_SCHEMA).parquet(path)
-        df.schema  # resolve now so a missing path is reported here
-    except AnalysisException:
-        return None
-    return df.select(*FACT_COLUMNS)
+    table = fact_table(spark, path)
+    entry = table.state()
+    return None if entry is None else table.read(entry["parts"]).select(*FACT_COLUMNS)
 
 
 def read_fact_or_empty(spark: SparkSession, path: str) -> DataFrame:
     df = read_fact(spark, path)
     return df if df is not None else spark.createDataFrame([], FACT_SCHEMA)
-
-
-def jdbc_scan_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict | None = None,
-    partition_column: str | None = None,
-    lower_bound=None,
-    upper_bound=None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """A warehouse table over JDBC; give a numeric partition column to read in parallel."""
-    if partition_column:
-        return spark.read.jdbc(
-            url,
-            table,
-            column=partition_column,
-            lowerBound=lower_bound,
-            upperBound=upper_bound,
-            numPartitions=num_partitions,
-            properties=properties or {},
-        )
-    return spark.read.jdbc(url, table, properties=properties or {})
-
-
-def jdbc_scan_job_dim(spark: SparkSession, url: str, properties: dict | None = None) -> DataFrame:
-    """The job dimension over JDBC, renamed so ``id`` reads as ``job_id``."""
-    query = "SELECT id AS job_id, company_id, group_id, campaign_id FROM job"
-    return spark.read.format("jdbc").option("url", url).option("query", query).options(**(properties or {})).load()
-
-
-def jdbc_warehouse_mark(spark: SparkSession, url: str, table: str = "events", properties: dict | None = None) -> DataFrame:
-    """One row with the largest stored ``latest_modified_time``, computed by the database."""
-    query = f"SELECT max(latest_modified_time) AS mark FROM {table}"
-    return spark.read.format("jdbc").option("url", url).option("query", query).options(**(properties or {})).load()
-
-
-def jdbc_append_fact(fact: DataFrame, url: str, table: str = "events", properties: dict | None = None, batchsize: int = 10000) -> None:
-    """Append fact rows over JDBC; each task inserts its partition in batches."""
-    fact.write.mode("append").option("batchsize", batchsize).jdbc(url, table, properties=properties or {})
-
-
-def empty_like_fact(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FACT_SCHEMA)
-
-
-def fact_dates(fact: DataFrame) -> DataFrame:
-    return fact.select("dates").where(F.col("dates").isNotNull()).distinct()

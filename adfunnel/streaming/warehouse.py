@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,14 +12,18 @@ from pyspark.sql import functions as F
 from ..functions.stages import is_stage
 from ..functions.time_buckets import MICROS_PER_DAY, floor_div, seconds_between, utc_date
 from ..operators.messages import decode_records, latest_per_id, storable
-from ..plans.loads import CycleResult, run_change_capture
+from ..operators.watermarks import utc_moment
+from ..plans.loads import CycleResult, build_fact, incremental_cycle
+from ..schemas import TRACKING_COLUMNS
 from ..session import run_folder
 from ..sources.tables import read_table
 from ..sources.topic import read_topic_stream
-from ..sources.warehouse import read_fact_or_empty
-from .ingest import StreamPaths, batch_path, read_event_store, run_stream, stream_ingest
+from ..sources.warehouse import read_fact_or_empty, replace_fact_dates
+from .ingest import StreamPaths, batch_path, event_table, run_stream, stream_ingest
 from .jobs import topic_stream
 
+#: Files of a replayed day that are ingested in one batch.
+FILES_PER_REPLAY = 64
 CYCLE_SCHEMA = "cycle int, loaded boolean, seconds double"
 
 
@@ -39,6 +44,14 @@ def _done(spark: SparkSession, path: str) -> int:
         return 0
 
 
+def replay(messages: DataFrame, times: list[int], i: int, paths: StreamPaths, topic: str) -> None:
+    """Ingest the records that arrived before ``times[i]`` and not before the time in front of it."""
+    arrived = F.unix_micros("timestamp")
+    new = messages.where(arrived < times[i]) if i == 0 else messages.where((arrived >= times[i - 1]) & (arrived < times[i]))
+    new.write.mode("overwrite").parquet(f"{topic}/{i:06d}")
+    stream_ingest(read_topic_stream(messages.sparkSession, f"{topic}/*", max_files_per_trigger=FILES_PER_REPLAY), paths)
+
+
 def topic_to_fact(
     messages: DataFrame, job: DataFrame, root: str, times: list[int], pause_seconds: float = 60.0, most: int | None = None
 ) -> list[CycleResult]:
@@ -47,26 +60,25 @@ def topic_to_fact(
     Under ``root`` lie the topic as far as it has been replayed, the event store, its
     rejects, the stream's checkpoint, the fact and a log of the cycles with their
     durations. A new call goes on after the last logged cycle; a cycle that stopped
-    half-way is repeated, which changes neither store nor fact. ``most`` limits the
-    cycles of one call.
+    half-way is repeated, which changes neither store nor fact. ``pause_seconds`` pass
+    between one cycle and the next. ``most`` limits the cycles of one call.
     """
     spark = messages.sparkSession
     paths = StreamPaths.under(root)
     start = _done(spark, f"{root}/cycles")
+    end = len(times) if most is None else min(len(times), start + most)
+    store = event_table(spark, paths.store)
     results: list[CycleResult] = []
-    for i in range(start, len(times) if most is None else min(len(times), start + most)):
-
-        def store_now(i: int = i) -> DataFrame:
-            arrived = F.unix_micros("timestamp")
-            new = messages.where(arrived < times[i]) if i == 0 else messages.where((arrived >= times[i - 1]) & (arrived < times[i]))
-            new.write.mode("overwrite").parquet(f"{root}/topic/{i:06d}")
-            stream_ingest(read_topic_stream(spark, f"{root}/topic/*"), paths)
-            return read_event_store(spark, paths.store)
-
-        last = i + 1 == len(times)
-        results += run_change_capture(store_now, job, f"{root}/fact", cycles=1, pause_seconds=0 if last else pause_seconds)
-        log = spark.range(1).select(F.lit(i).alias("cycle"), F.lit(results[-1].loaded).alias("loaded"), F.lit(results[-1].seconds).alias("seconds"))
+    for i in range(start, end):
+        replay(messages, times, i, paths, f"{root}/topic")
+        # The log of the store tells if there is anything new; only then are events read.
+        latest = max((p["latest_us"] for p in store.parts() if p["latest_us"] is not None), default=0)
+        _, result = incremental_cycle(store.current().select(*TRACKING_COLUMNS), job, f"{root}/fact", utc_moment(latest))
+        results.append(result)
+        log = spark.range(1).select(F.lit(i).alias("cycle"), F.lit(result.loaded).alias("loaded"), F.lit(result.seconds).alias("seconds"))
         log.write.mode("append").parquet(f"{root}/cycles")
+        if i + 1 < end and pause_seconds > 0:
+            time.sleep(pause_seconds)
     return results
 
 
@@ -78,6 +90,43 @@ def run_topic_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact_or_empty(spark, f"{root}/fact")
 
 
+def recompute_touched_dates(spark: SparkSession, store: str, job: DataFrame, fact_path: str, after: int = -1) -> int:
+    """Rebuild the dates whose events changed in the batches after ``after``; returns the last batch.
+
+    The store's log says which parts are new and which event dates each bucket holds,
+    so only the buckets of those dates are read. An id that moved to another date
+    changes both. Events without a time are left out.
+    """
+    table = event_table(spark, store)
+    added = table.added_after(after)
+    if not added:
+        return after
+    days = {d for p in added for d in p["event_days"]}
+    older = table.parts({p["bucket"] for p in added}, before=after + 1)
+    if older:
+        moved = table.read(older).join(table.read(added).select("create_time"), "create_time", "left_semi")
+        days |= {r[0] for r in moved.where("ts is not null").select(floor_div(F.unix_micros("ts"), MICROS_PER_DAY)).distinct().collect()}
+    live = table.parts()
+    buckets = {p["bucket"] for p in live if days & set(p["event_days"])}
+    events = table.merge(table.read([p for p in live if p["bucket"] in buckets]))
+    dates = [str(dt.date(1970, 1, 1) + dt.timedelta(days=d)) for d in sorted(days)]
+    touched = events.where(utc_date("ts").cast("string").isin(dates)).select(*TRACKING_COLUMNS)
+    latest = max((p["latest_us"] for p in live if p["latest_us"] is not None), default=0)
+    replace_fact_dates(build_fact(touched, job, mark=utc_moment(latest)), fact_path, dates)
+    return table.state()["batch"]
+
+
+def run_topic_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after daily recomputes that rebuild only the dates whose events changed."""
+    root = run_folder(spark, "topic_recompute")
+    messages, job, paths = read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "job"), StreamPaths.under(root)
+    times, done = midnights(messages), -1
+    for i in range(len(times)):
+        replay(messages, times, i, paths, f"{root}/topic")
+        done = recompute_touched_dates(spark, paths.store, job, f"{root}/fact", done)
+    return read_fact_or_empty(spark, f"{root}/fact")
+
+
 def topic_funnel_audit(messages: DataFrame) -> DataFrame:
     """Per broker date, how many records the funnel counts and where the others drop out.
 

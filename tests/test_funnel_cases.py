@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from adfunnel.sources.warehouse import read_fact
 from adfunnel.plans.loads import build_fact, incremental_cycle
 from adfunnel.schemas import JOB_SCHEMA, TRACKING_SCHEMA
 
@@ -73,7 +74,7 @@ def test_three_append_cycles(spark):
     _, r2 = incremental_cycle(tracking(spark, [a, b, c]), job(spark), fact)
     _, r3 = incremental_cycle(tracking(spark, [a, b, c, d, e]), job(spark), fact)
     assert (r1.loaded, r2.loaded, r3.loaded) == (True, False, True)
-    totals = spark.read.parquet(fact).groupBy("hours").agg(F.sum("clicks").alias("n")).collect()
+    totals = read_fact(spark, fact).groupBy("hours").agg(F.sum("clicks").alias("n")).collect()
     assert {r.hours: r.n for r in totals} == {10: 5}
 
 
@@ -93,5 +94,5 @@ def test_three_recompute_cycles(spark):
     again = recompute_cycle(tracking(spark, [a, b, c, d, e]), job(spark), fact, mark, day)
     recompute_cycle(tracking(spark, [a, b, c, d, e]), job(spark), fact, mark, day)
     assert again == t(10, 45).replace(tzinfo=dt.timezone.utc)
-    totals = spark.read.parquet(fact).groupBy("hours").agg(F.sum("clicks").alias("n")).collect()
+    totals = read_fact(spark, fact).groupBy("hours").agg(F.sum("clicks").alias("n")).collect()
     assert {r.hours: r.n for r in totals} == {10: 4, 9: 1}

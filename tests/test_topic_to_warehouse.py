@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -9,9 +10,9 @@ from adfunnel.plans.loads import build_fact
 from adfunnel.schemas import FACT_COLUMNS, MESSAGE_SCHEMA
 from adfunnel.sources.tables import read_table
 from adfunnel.sources.topic import read_topic_stream
-from adfunnel.sources.warehouse import read_fact
+from adfunnel.sources.warehouse import fact_table, read_fact
 from adfunnel.streaming import jobs, warehouse
-from adfunnel.streaming.ingest import StreamPaths, dedup_first_seen_stream, has_events, read_forwarded
+from adfunnel.streaming.ingest import StreamPaths, dedup_first_seen_stream, read_event_store, read_forwarded, stream_ingest
 
 from .compare import data_dir
 from .test_streaming import U, batch_store, same, split_topic
@@ -23,7 +24,7 @@ def test_stored_fact_equals_a_full_load(spark):
     root = tempfile.mkdtemp(prefix="upsert-")
     stream = read_topic_stream(spark, split_topic(spark, messages, 3), max_files_per_trigger=1)
     jobs.funnel_upsert_stream(stream, StreamPaths.under(root), root, job)
-    got = has_events(read_fact(spark, f"{root}/fact"))
+    got = read_fact(spark, f"{root}/fact")
     same(got.drop("latest_modified_time"), build_fact(batch_store(messages), job, merge="by_grain").drop("latest_modified_time"))
     assert got.where("dates is null").count() > 0
 
@@ -77,3 +78,32 @@ def test_first_record_wins_across_batches(spark):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(f"{root}/topic")
         dedup_first_seen_stream(read_topic_stream(spark, f"{root}/topic"), f"{root}/out", f"{root}/checkpoint")
     assert [(r.bid, r.offset) for r in read_forwarded(spark, f"{root}/out").collect()] == [(3, 10)]
+
+
+def test_loads_pause_between_cycles(spark, monkeypatch):
+    messages = read_table(spark, data_dir("odd"), "messages")
+    pauses = []
+    monkeypatch.setattr(warehouse, "time", SimpleNamespace(sleep=pauses.append))
+    warehouse.topic_to_fact(messages, read_table(spark, data_dir("odd"), "job"), tempfile.mkdtemp(prefix="pause-"), warehouse.midnights(messages)[:3])
+    assert pauses == [60.0, 60.0]
+
+
+def test_recompute_rebuilds_only_what_changed(spark):
+    # Made-up records: the first id moves from 1 to 2 January, the third event comes late.
+    ev = '{"create_time":"%s","ts":"%s","job_id":1,"custom_track":"click","bid":%d}'
+    job = spark.createDataFrame([(1, 9, None, None, None, None)], "id long, company_id int, group_id int, campaign_id int, title string, created_at timestamp")
+    root = tempfile.mkdtemp(prefix="touched-")
+    paths, done = StreamPaths.under(root), -1
+    rows = [(U[0], "2024-01-01 10:00:00", 1), (U[1], "2024-01-03 09:00:00", 2), (U[0], "2024-01-02 10:00:00", 5), (U[2], "2024-01-02 11:00:00", 1)]
+    replaced = []
+    for i, (u, ts, bid) in enumerate(rows):
+        record = [(None, (ev % (u, ts, bid)).encode(), "job_events", 0, i, dt.datetime(2024, 1, 5, i), 0)]
+        spark.createDataFrame(record, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        stream_ingest(read_topic_stream(spark, f"{root}/topic"), paths)
+        before = {p["path"] for p in fact_table(spark, f"{root}/fact").parts()}
+        done = warehouse.recompute_touched_dates(spark, paths.store, job, f"{root}/fact", done)
+        replaced.append(len(before - {p["path"] for p in fact_table(spark, f"{root}/fact").parts()}))
+        got = read_fact(spark, f"{root}/fact").drop("latest_modified_time")
+        same(got, build_fact(read_event_store(spark, paths.store), job).drop("latest_modified_time"))
+    assert replaced == [0, 0, 1, 1]
+    assert warehouse.recompute_touched_dates(spark, paths.store, job, f"{root}/fact", done) == done == 3
