@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -30,44 +32,22 @@ def top_k_per_group(
     return candidates.withColumn(rank_name, F.row_number().over(final).cast("int")).where(F.col(rank_name) <= k)
 
 
-def global_row_number(
-    df: DataFrame, order: list[Column], split_key: Column, rows_per_range: int = 5_000_000, name: str = "row_number"
-) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Number every row 0, 1, 2, ... by ``order`` without one task sorting all rows.
 
-    ``split_key`` is a numeric column that never decreases along ``order``
-    (for example the microseconds of the leading time column). Its
-    approximate quantiles split the rows into ranges of about
-    ``rows_per_range`` rows, found for each row by binary search; each range
-    is numbered by its own window, and a range's first number is the row
-    count of the ranges before it, from a table with one row per range.
-    Equal ``split_key`` values always share a range.
+    Sampled splitters over all of ``order`` deal the rows to sorted ranges, so many
+    rows that agree in the leading column are still shared out. The ranges are stored
+    with each row's place in its range; a range's first number is the count of the
+    rows in the ranges before it. Rows that agree in all of ``order`` are numbered in
+    any order.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    keyed = df.withColumn("_k", split_key.cast("double"))
-    total = keyed.count()
-    ranges = max(1, min(100_000, -(-total // rows_per_range)))
-    bounds: list[float] = []
-    if ranges > 1:
-        fractions = [i / ranges for i in range(1, ranges)]
-        found = keyed.agg(F.percentile_approx("_k", fractions, max(10_000, 10 * ranges))).first()[0] or []
-        bounds = sorted(set(float(b) for b in found if b is not None))
-    keyed = keyed.fillna({"_k": float("nan")})
-    if bounds:
-        splits = [float("-inf")] + bounds + [float("inf")]
-        ranged = Bucketizer(splits=splits, inputCol="_k", outputCol="_b", handleInvalid="keep").transform(keyed)
-    else:
-        ranged = keyed.withColumn("_b", F.lit(0.0))
-    # NULL keys form their own range -1, numbered first as NULLs sort first.
-    ranged = ranged.withColumn("_r", F.when(F.isnan("_k"), F.lit(-1)).otherwise(F.col("_b").cast("int"))).drop("_b")
-    local = Window.partitionBy("_r").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
-    sizes = ranged.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    path = run_folder(spark, "numbered")
+    # The id of a row in its task is its place, below the bits that hold the task.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    df.repartitionByRange(*order).sortWithinPartitions(*order).select("*", F.spark_partition_id().alias("_range"), place.alias("_place")).write.parquet(path)
+    placed = spark.read.parquet(path)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range.
-    starts = sizes.select("_r", (F.sum("_n").over(Window.orderBy("_r")) - F.col("_n")).alias("_start"))
-    return (
-        numbered.join(F.broadcast(starts), "_r")
-        .withColumn(name, (F.col("_start") + F.col("_local")).cast("long"))
-        .drop("_k", "_r", "_local", "_start")
-    )
+    starts = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_start"))
+    return placed.join(starts, "_range").select(*df.columns, (F.col("_start") + F.col("_place")).alias(name))

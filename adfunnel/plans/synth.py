@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeuuid import time_uuid
@@ -45,13 +45,13 @@ COLUMN_DOMAINS_SQL = " UNION ALL ".join(
 
 
 def numbered_domains(domains: DataFrame) -> DataFrame:
-    """Each column's values numbered 0.. with NULL first, and the domain size."""
-    w = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
-    size = Window.partitionBy("column_name")
-    # One partition per column holding its distinct values only.
-    return domains.select(
-        "column_name", "value", (F.row_number().over(w) - 1).alias("idx"), F.count(F.lit(1)).over(size).alias("size")
-    )
+    """Each column's values numbered 0.. with NULL first, and the domain size.
+
+    All values are numbered together in ranges; a column's own numbers start at its first.
+    """
+    numbered = global_row_number(domains.select("column_name", "value"), [F.col("column_name"), F.col("value").asc_nulls_first()], "n")
+    columns = numbered.groupBy("column_name").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("size"))
+    return numbered.join(columns, "column_name").select("column_name", "value", (F.col("n") - F.col("first")).alias("idx"), "size")
 
 
 def synthesize_events(tracking: DataFrame, n: int, seed: int, start) -> DataFrame:
@@ -77,7 +77,7 @@ def synthesize_events(tracking: DataFrame, n: int, seed: int, start) -> DataFram
 def assign_time_uuid(tracking: DataFrame) -> DataFrame:
     """A deterministic time-based id for every event with a time, numbered by (ts, create_time)."""
     timed = tracking.where(F.col("ts").isNotNull()).select("create_time", "ts")
-    numbered = global_row_number(timed, [F.col("ts"), F.col("create_time")], F.unix_micros("ts"), name="_n")
+    numbered = global_row_number(timed, [F.col("ts"), F.col("create_time")], name="_n")
     return numbered.select("create_time", time_uuid("ts", F.col("_n")).alias("new_id"))
 
 

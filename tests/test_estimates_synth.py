@@ -6,9 +6,11 @@ import uuid
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.timeuuid import time_uuid
+from adfunnel.operators.ranking import global_row_number
 from adfunnel.plans import estimates, synth
 from adfunnel.sources.tables import read_table
 
@@ -130,12 +132,21 @@ def test_assign_time_uuid_brute_force(spark, folder):
     assert dict(zip(got["create_time"], got["new_id"])) == expected
 
 
-def test_row_numbering_independent_of_ranges(spark, folder):
-    from adfunnel.operators.ranking import global_row_number
-
-    timed = read_table(spark, folder, "tracking").where(F.col("ts").isNotNull())
+def test_row_numbering_equals_one_window(spark, folder):
+    timed = read_table(spark, folder, "tracking").where("ts is not null").select("ts", "create_time").distinct()
     order = [F.col("ts"), F.col("create_time")]
-    many = global_row_number(timed, order, F.unix_micros("ts"), rows_per_range=500, name="n")
-    one = global_row_number(timed, order, F.unix_micros("ts"), name="n")
-    assert many.exceptAll(one).count() == 0
-    assert many.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first()[:] == (0, timed.count() - 1, timed.count())
+    got = global_row_number(timed, order, name="n")
+    want = timed.withColumn("n", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    assert got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
+    assert global_row_number(timed.limit(0), order).count() == 0
+
+
+def test_rows_of_one_time_are_numbered_by_several_tasks(spark):
+    rows = spark.range(40000).select(F.lit(dt.datetime(2024, 1, 1)).alias("ts"), F.xxhash64("id").alias("k"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got = global_row_number(rows, [F.col("ts"), F.col("k")], name="n")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # One file for each range.
+    assert len(got.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = [r.n for r in got.orderBy("k").collect()]
+    assert numbered == list(range(40000))
