@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -19,7 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import read_documents, white_space_chunks, written
+from .bpe_transducer import byte_alphabet
+from .piece_rounds import REMEMBERED_CHARACTERS, PieceRounds
+from .text import UNICODE_BLANKS, read_documents, written
 
 SEQUENCE_TOKENS = 4096
 #: End-of-document id appended to each document.
@@ -28,7 +32,12 @@ END_OF_DOCUMENT = 2
 FINE = 64
 #: Column generation ends within this share of the fewest sequences that could hold all tokens, or when no pattern helps.
 TOLERANCE = 5e-3
-REMEMBERED_CHUNKS = 800_000
+#: Documents whose words are encoded together.
+DOCUMENTS_AT_ONCE = 256
+#: Latin letters that are one character each, in the form that the tokenizer gives them.
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Words in front of a blank or a plain stop, and else all up to the next blank.
+CHUNKS = re.compile(f"{LATIN_WORD.pattern}(?=[.,;:!?{UNICODE_BLANKS}]|\\Z)|[^{UNICODE_BLANKS}]+")
 
 
 def length_classes(capacity: int) -> list[int]:
@@ -120,8 +129,44 @@ def solve_patterns(demand: dict[int, int], widths: list[int], capacity: int) ->
     return [({classes[i]: k for i, k in p.items()}, n) for p, n in chosen]
 
 
+class _WordMerges(PieceRounds):
+    """Merge rounds for words of Latin letters, for tokenizer files with a byte alphabet and word ends."""
+
+    #: Added to the last character of a word, which has symbols of its own.
+    LAST = 0x1000
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        vocab, end = model["vocab"], model["end_of_word_suffix"]
+        self.size = max(vocab.values()) + 1
+        self.symbol = {c: vocab[c] for c in byte_alphabet()} | {chr(self.LAST + ord(c)): vocab[c + end] for c in byte_alphabet()}
+        self.width = self.size + 0x110000
+        left, right, made = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]], np.int64).T
+        key = left * self.width + right
+        order = np.argsort(key)
+        self.keys, self.made, self.rank = key[order], made[order], order
+        made_at = np.full(self.size, -1)
+        made_at[made] = np.arange(len(made))
+        self.hasty = np.zeros(self.size, bool)
+        for part in (left, right):
+            self.hasty[part[np.arange(len(made)) <= made_at[part]]] = True
+        self.alphabet = dict(enumerate(byte_alphabet()))
+
+    def ids(self, words: list[str], id_type: str) -> list[bytes]:
+        """The ids of each word as bytes."""
+        spelt = (w if w.isascii() else w.encode().decode("latin-1").translate(self.alphabet) for w in words)
+        symbols, ends = self.merged([w[:-1] + chr(self.LAST + ord(w[-1])) for w in spelt])
+        data, width = symbols.astype(id_type).tobytes(), np.dtype(id_type).itemsize
+        return [data[width * a : width * b] for a, b in zip([0, *ends], ends)]
+
+
 class _ChunkIds(dict):
-    """Little-endian ids, as bytes, of text without white space; misses are encoded many at a time."""
+    """Little-endian ids, as bytes, of parts of a text without white space.
+
+    Words of Latin letters are merged in vectorised rounds; the tokenizer's library
+    encodes all else, many parts at a time.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -131,29 +176,45 @@ class _ChunkIds(dict):
         self.tokenizer.no_truncation()
         special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark, self.mark_id = special[0] if special else (None, None)
+        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.merges = _WordMerges(tokenizer_file)
+        self.room = REMEMBERED_CHARACTERS
 
     def learn(self, chunks: set[str]) -> None:
-        if len(self) + len(chunks) > REMEMBERED_CHUNKS:
-            self.clear()
         new = [c for c in chunks if c not in self]
-        # Encoding words together, set apart by a special token, costs a third of encoding each alone.
-        apart = [c for c in new if not self.mark or self.mark in c]
-        joined = [c for c in new if self.mark and self.mark not in c]
+        self.room -= sum(map(len, new))
+        if self.room < 0:
+            self.clear()
+            new = list(chunks)
+            self.room = REMEMBERED_CHARACTERS - sum(map(len, new))
+        words, others = [], []
+        for c in new:
+            (words if LATIN_WORD.fullmatch(c) else others).append(c)
+        if words:
+            lower = list({w.lower() for w in words})
+            ids = dict(zip(lower, self.merges.ids(lower, self.id_type)))
+            self.update((w, ids[w.lower()]) for w in words)
+        # Encoding parts together, set apart by a special token, costs a third of encoding each alone.
+        apart = [c for c in others if not self.mark or self.mark in c]
+        joined = [c for c in others if self.mark and self.mark not in c]
         groups = [joined[i : i + 512] for i in range(0, len(joined), 512)]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast([self.mark.join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            self.update(zip(group, (x.tobytes() for x in np.split(np.append(self.mark_id, ids).astype("<u4"), np.flatnonzero(ids == self.mark_id) + 1))))
-            for c in group:
-                self[c] = self[c][4:]
+            ids = np.array(found.ids)
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
+            for c, start, end in zip(group, np.append(0, ends + 1), ends):
+                self[c] = ids[start:end].astype(self.id_type).tobytes()
         for c in apart:
-            self[c] = np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes()
+            self[c] = np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, self.id_type).tobytes()
 
 
 _encoders: dict[str, _ChunkIds] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, capacity: int) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens: id, start, length, doc_tokens, ids (little-endian 32-bit), and class, task and rank for packing.
+    """Pieces of at most ``capacity`` tokens: id, start, length, doc_tokens, ids_crc32, ids, and class, task and rank for packing.
+
+    ``ids`` are little-endian, in 16 bits each if all ids of the tokenizer fit and else
+    in 32; ``ids_crc32`` is that of the 32-bit form.
 
     The tokenizer must work on text between white space independently, as files
     that drop white space do. A null text counts as empty.
@@ -164,32 +225,35 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
         if tokenizer_file not in _encoders:
             _encoders[tokenizer_file] = _ChunkIds(tokenizer_file)
         encoder, task, seen = _encoders[tokenizer_file], TaskContext.get().partitionId(), Counter()
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        end = np.array([END_OF_DOCUMENT], encoder.id_type).tobytes()
+        width = len(end)
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                texts = [white_space_chunks(t or "") for t in batch.column(1).to_pylist()]
+            for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
+                batch = whole.slice(at, DOCUMENTS_AT_ONCE)
+                texts = [CHUNKS.findall(t or "") for t in batch.column(1).to_pylist()]
                 encoder.learn(set().union(*texts))
-                rows, columns = [], [[] for _ in range(7)]
+                rows, columns = [], [[] for _ in range(8)]
                 for row, chunks in enumerate(texts):
                     ids = b"".join(map(encoder.__getitem__, chunks)) + end
-                    tokens = len(ids) // 4
+                    tokens = len(ids) // width
                     for start in range(0, tokens, capacity):
                         length = min(capacity, tokens - start)
                         kind = class_of[length]
                         rows.append(row)
-                        for c, v in zip(columns, (start, length, tokens, ids[4 * start : 4 * (start + length)], kind, task, seen[kind])):
+                        piece = ids[width * start : width * (start + length)]
+                        crc = zlib.crc32(np.frombuffer(piece, encoder.id_type).astype("<u4"))
+                        for c, v in zip(columns, (start, length, tokens, crc, piece, kind, task, seen[kind])):
                             c.append(v)
                         seen[kind] += 1
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64())
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows, pa.int32())), *map(pa.array, columns, types)],
-                    ["id", "start", "length", "doc_tokens", "ids", "class", "task", "rank"],
+                    ["id", "start", "length", "doc_tokens", "ids_crc32", "ids", "class", "task", "rank"],
                 )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"id {kind}, start bigint, length bigint, doc_tokens bigint, ids binary, class int, task int, rank bigint")
+    return rows.mapInArrow(cut, f"id {kind}, start bigint, length bigint, doc_tokens bigint, ids_crc32 bigint, ids binary, class int, task int, rank bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS) -> tuple[DataFrame, DataFrame]:
@@ -201,7 +265,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     tables.
     """
     spark = docs.sparkSession
-    pieces = written(token_pieces(docs, tokenizer_file, id_col, text_col, capacity).withColumn("ids_crc32", F.crc32("ids")), "token-pieces")
+    pieces = written(token_pieces(docs, tokenizer_file, id_col, text_col, capacity), "token-pieces")
     narrow = pieces.drop("ids")
     counts = narrow.groupBy("class", "task").count()
     demand = {r["class"]: r["n"] for r in counts.groupBy("class").agg(F.sum("count").alias("n")).collect()}
@@ -226,7 +290,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
 
 def packed_sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
-    """The packed sequences: sequence_id, tokens, ids (little-endian 32-bit) and the ids of the documents in them, in order."""
+    """The packed sequences: sequence_id, tokens, ids (little-endian, as in the pieces) and the ids of the documents in them, in order."""
     key = ["task", "class", "rank"]
     parts = places.select(*key, "id", "sequence_id", "offset", "length").join(pieces.select(*key, "ids"), key)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "id", "ids"))).alias("parts")

@@ -91,6 +91,12 @@ class PieceRounds:
 
     def merge(self, words: list[str]) -> list[tuple[int, ...]]:
         """Ids of each word, all encoded in the same rounds."""
+        symbols, ends = self.merged(words)
+        ids = symbols.tolist()
+        return [self._with_bytes(ids[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def merged(self, words: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The symbols that are left of all words, one word after the other, and where each word ends."""
         codes = {c: self.symbol.get(c, self.size + ord(c)) for c in set().union(*words)}
         codes[" "] = self.symbol.get(MARK, self.size + ord(MARK))
         symbols = np.fromiter(map(codes.__getitem__, chain.from_iterable(words)), np.int64)
@@ -124,9 +130,7 @@ class PieceRounds:
             symbols, word = symbols[left], word[left]
         word, symbols = (np.concatenate(a) for a in zip(*done))
         order = np.argsort(word, kind="stable")
-        ids = symbols[order].tolist()
-        ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-        return [self._with_bytes(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        return symbols[order], np.cumsum(np.bincount(word, minlength=len(words))).tolist()
 
     def _with_bytes(self, symbols: list[int]) -> tuple[int, ...]:
         """Ids of symbols, those without a piece spelt in bytes."""

@@ -36,7 +36,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 #: Separators that Python's own split() takes for white space and Unicode does not.
 _NOT_BLANK = re.compile("[\x1c-\x1f]")
-_UNICODE_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Unicode white space, as ranges of a pattern.
+UNICODE_BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_UNICODE_BLANK = re.compile(f"[{UNICODE_BLANKS}]+")
 
 
 def white_space_chunks(text: str) -> list[str]:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from adfunnel.llm import bpe_transducer, chat_log, clause_grammar, content_sort, cutting_stock, divergence_rules, hash_ring, phrase_automata, prefix_join, secret_forest
 
@@ -109,19 +110,27 @@ def test_encoding_equals_the_tokenizers_library(docs):
 
 
 def test_packing_places_each_token_once(docs):
+    library = Tokenizer.from_file(TOKENIZER)
+    library.no_truncation()
+    library.no_padding()
+    ids = {i: [*library.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(TEXTS)}
     pieces, places = cutting_stock.pack_documents(docs, TOKENIZER)
+    packed = {r.sequence_id: np.frombuffer(r.ids, "<u2") for r in cutting_stock.packed_sequences(pieces, places).collect()}
     sequences = defaultdict(list)
     lengths = Counter()
     for r in places.collect():
+        piece = ids[r.id][r.start : r.start + r.length]
+        assert packed[r.sequence_id][r.offset : r.offset + r.length].tolist() == piece
+        assert r.ids_crc32 == zlib.crc32(np.array(piece, "<u4")) and r.doc_tokens == len(ids[r.id])
         sequences[r.sequence_id].append((r.offset, r.length))
         lengths[r.id] += r.length
         assert r.doc_tokens >= r.start + r.length
-    assert set(lengths) == set(range(len(TEXTS)))
+    assert lengths == {i: len(x) for i, x in ids.items()}
+    assert len(sequences) <= sum(lengths.values()) // 4096 + 2
     for parts in sequences.values():
         parts.sort()
         assert [o for o, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))] and sum(n for _, n in parts) <= 4096
-    packed = cutting_stock.packed_sequences(pieces, places).collect()
-    assert sum(len(r.ids) for r in packed) == 4 * sum(lengths.values())
+    assert sum(map(len, packed.values())) == sum(lengths.values())
 
 
 def test_quality_counts(docs):
