@@ -41,11 +41,6 @@ def decode_event(text) -> Column:
     return F.from_json(_col(text), TRACKING_SCHEMA, DECODE_OPTIONS)
 
 
-def json_fields(text) -> Column:
-    """Top-level fields of a JSON object as a map of raw texts; NULL if not one object."""
-    return F.when(F.json_object_keys(_col(text)).isNotNull(), F.from_json(_col(text), "map<string,string>"))
-
-
 def is_one_json_value(text) -> Column:
     """Whether a text is exactly one JSON value, with nothing but white space around it."""
     t = _col(text)

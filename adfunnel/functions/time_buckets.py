@@ -56,13 +56,3 @@ def whole_second(ts) -> Column:
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds as a double, exact to the microsecond."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
-
-
-def format_event_time(ts) -> Column:
-    """Whole-second text form ``yyyy-MM-dd HH:mm:ss`` of ``ts`` in UTC."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-
-
-def date_hour_buckets(ts) -> list[Column]:
-    """``dates`` and ``hours`` columns for ``ts``."""
-    return [utc_date(ts).alias("dates"), utc_hour(ts).alias("hours")]

@@ -9,7 +9,6 @@ computes as a second grouping instead: one scan, two shuffles, no join.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,52 +39,6 @@ def hourly_stage_metrics(stage_rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_metrics(stage_rows: DataFrame, stage: str, count_name: str | None = None) -> DataFrame:
-    """Hourly metrics of one stage, its count named ``count_name`` (the stage by default)."""
-    count_name = count_name or stage
-    return (
-        hourly_stage_metrics(stage_rows.where(F.col("custom_track") == F.lit(stage)))
-        .drop("stage")
-        .withColumnRenamed("events", count_name)
-        .select(*GRAIN, "bid_set", count_name, "spend_hour")
-    )
-
-
-def hourly_clicks(stage_rows: DataFrame) -> DataFrame:
-    return stage_metrics(stage_rows, "click", "clicks")
-
-
-def hourly_conversions(stage_rows: DataFrame) -> DataFrame:
-    return stage_metrics(stage_rows, "conversion", "conversion")
-
-
-def hourly_qualified(stage_rows: DataFrame) -> DataFrame:
-    return stage_metrics(stage_rows, "qualified", "qualified")
-
-
-def hourly_unqualified(stage_rows: DataFrame) -> DataFrame:
-    return stage_metrics(stage_rows, "unqualified", "unqualified")
-
-
-def merge_funnel_stages(click: DataFrame, conversion: DataFrame, qualified: DataFrame, unqualified: DataFrame) -> DataFrame:
-    """Full outer joins of the four stage results on the grain and both measures.
-
-    The literal form of the merge; :func:`merge_by_measures` gives the same
-    rows from one grouping and is what the loads use.
-    """
-    keys = GRAIN + MEASURES
-    return reduce(lambda a, b: a.join(b, keys, "full"), [click, conversion, qualified, unqualified])
-
-
-def rename_funnel_columns(df: DataFrame) -> DataFrame:
-    return df.withColumnsRenamed({"qualified": "qualified_application", "unqualified": "disqualified_application"})
-
-
-def fill_funnel_counts(df: DataFrame) -> DataFrame:
-    """Counts of stages absent from a row become 0."""
-    return df.fillna(0, subset=COUNT_COLUMNS)
-
-
 def tag_source(df: DataFrame, name: str = SOURCE_NAME) -> DataFrame:
     return df.withColumn("sources", F.lit(name))
 

@@ -36,14 +36,6 @@ def utc_moment(micros: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def warehouse_watermark(fact: DataFrame | None) -> Column:
-    """The largest stored ``latest_modified_time`` as a scalar column, or the empty-fact default."""
-    default = utc_timestamp_literal(EMPTY_WAREHOUSE_MARK)
-    if fact is None:
-        return default
-    return F.coalesce(fact.agg(F.max("latest_modified_time")).scalar(), default)
-
-
 def mark_literal(mark) -> Column:
     """A mark given as text, datetime or column, as a timestamp column."""
     if isinstance(mark, Column):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stages import is_stage, stage_count, stage_sum
 from ..functions.time_buckets import utc_date, utc_hour_start
-from ..operators.cleaning import clean_events, filter_stage, stage_events
+from ..operators.cleaning import clean_events, stage_events
 from ..operators.funnel import company_lookup, hourly_stage_metrics
 from ..operators.ranking import top_k_per_group
 from ..operators.watermarks import has_new_data, source_watermark

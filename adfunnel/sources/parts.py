@@ -49,6 +49,8 @@ class PartTable:
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     stats: dict[str, Column] = field(default_factory=dict)
     parts_per_level: int = 8
+    # The log entry read last; entries never change.
+    _entries: dict[int, dict] = field(default_factory=dict, repr=False)
 
     def _versions(self) -> list[int]:
         try:
@@ -60,7 +62,9 @@ class PartTable:
         return sorted({int(re.search(r"version=(\d+)", f).group(1)) for f in files})
 
     def _entry(self, version: int) -> dict:
-        return json.loads(self.spark.read.text(f"{self.root}/log/version={version}").first()[0])
+        if version not in self._entries:
+            self._entries = {version: json.loads(self.spark.read.text(f"{self.root}/log/version={version}").first()[0])}
+        return self._entries[version]
 
     def state(self, before: int | None = None, versions: list[int] | None = None) -> dict | None:
         """The newest log entry, or the newest one written before batch ``before``; None without any."""

@@ -1,18 +1,11 @@
-"""Batch reads of the event store and the job dimension with declared schemas.
-
-The event store and dimension are read through ``spark.read`` with a format
-and options chosen by the caller: Parquet files by default, or a connector
-such as Cassandra (``org.apache.spark.sql.cassandra`` with ``keyspace`` and
-``table``) when its package is on the classpath. The schema is always
-declared, never inferred.
-"""
+"""Batch reads of the input tables from Parquet, with declared schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import TABLE_SCHEMAS, TRACKING_SCHEMA
+from ..schemas import TABLE_SCHEMAS
 from ..operators.watermarks import mark_literal
 
 
@@ -26,16 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def scan_tracking(spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """The whole event table, from files at ``path`` or a connector given by ``fmt`` and ``options``."""
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if fmt == "parquet":
-        reader = reader.schema(TRACKING_SCHEMA)
-        return reader.load(path)
-    df = reader.load() if path is None else reader.load(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in TRACKING_SCHEMA.fields])
-
-
 def scan_tracking_since(tracking: DataFrame, mark) -> DataFrame:
     """Events with ``ts >= mark`` and no upper bound; a bare comparison the scan can push down."""
     return tracking.where(F.col("ts") >= mark_literal(mark))
