@@ -1,11 +1,11 @@
 """Byte-pair encoding of whole texts in vectorised rounds, for SentencePiece models.
 
 A text becomes one string in which blanks are marks, cut into words at places that
-no piece of the vocabulary reaches across, so that each word is encoded on its own. Many words are encoded at once. All
-their symbols lie in one flat array; in each round every word finds the best rank
-among its neighbouring pairs, merges that pair wherever it occurs, from the left,
-and the array is compacted. Words without a pair left leave the array, and the
-rounds end when it is empty. Each Python worker remembers the words it has seen.
+no piece of the vocabulary reaches across, so that each word is encoded on its own.
+Many words are encoded at once. All their symbols lie in one flat array; in each
+round every word finds the best rank among its neighbouring pairs, merges that pair
+wherever it occurs, from the left, and the array is compacted. Words without a pair
+left leave the array, and the rounds end when it is empty. Each Python worker remembers the words it has seen.
 
 Handles BPE models with byte fallback that leave texts as they are but for a blank
 put in front.
