@@ -8,7 +8,9 @@ document picks the L that promises the fewest candidates.
 Large groups of near copies are not compared pair by pair. Equal sets are joined
 first. Then each prefix shingle's most central document is compared with all
 others that hold the shingle, and only documents still in different components
-are compared with each other.
+are compared with each other. Before two sets are brought together, short parity
+marks of both rule out most pairs: marks never differ in more bits than the sets
+differ in shingles.
 """
 
 from __future__ import annotations
@@ -22,8 +24,11 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .text import read_documents, written
 
-#: Counters of the frequency sketch. Its size is fixed; shingles that share a counter only cost time.
-SKETCH = 1 << 16
+#: Counters of shingles, which show the very common ones, and of words. A language's words grow far more slowly than
+#: its texts, so their table need not grow; what shares a counter only costs time.
+SKETCH, WORDS = 1 << 16, 1 << 18
+#: Numbers of 64 bits in a document's parity mark.
+MARKS = 8
 #: Largest number of shared prefix shingles that a document may ask for.
 MOST_MATCHES = 4
 #: Bytes kept of each shingle's hash for comparing two sets.
@@ -48,17 +53,26 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_hashes(text: str, hashes: WordHashes, size: int) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles; fewer words than a shingle holds count as one."""
+def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
+    """Hashes of a text's words, A to Z in lower case."""
     words = text.encode("utf-8", "surrogatepass").lower().split()
-    if not words:
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+
+
+def run_of_shingles(h: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the shingles at each word; fewer words than a shingle holds count as one."""
+    if not len(h):
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(size, len(words))
-    out = np.full(len(words) - width + 1, width, np.uint64)
+    width = min(size, len(h))
+    out = np.full(len(h) - width + 1, width, np.uint64)
     for k in range(width):
         out = mixed(out + h[k : len(h) - width + 1 + k])
-    return np.unique(out)
+    return out
+
+
+def shingle_hashes(text: str, hashes: WordHashes, size: int) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles."""
+    return np.unique(run_of_shingles(word_hashes(text, hashes), size))
 
 
 def least_overlap(n: Column, m: Column, percent: int) -> Column:
@@ -66,52 +80,75 @@ def least_overlap(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / F.lit(100 + percent))
 
 
+def _shingle_counter(s: np.ndarray) -> np.ndarray:
+    return (s >> np.uint64(48)).astype(np.int64)
+
+
+def _word_counter(h: np.ndarray) -> np.ndarray:
+    return SKETCH + (h >> np.uint64(46)).astype(np.int64)
+
+
 def _sketch(texts: DataFrame, size: int) -> np.ndarray:
-    """How many (document, shingle) pairs fall on each counter, over all documents."""
+    """How many shingles, then how many words fall on each counter, over all documents."""
 
     def counts(batches):
-        hashes, total = WordHashes(), np.zeros(SKETCH, np.int64)
+        hashes, total = WordHashes(), np.zeros(SKETCH + WORDS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total += np.bincount((shingle_hashes(text.as_py() or "", hashes, size) >> np.uint64(48)).astype(np.int64), minlength=SKETCH)
-        yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH), pa.int32()), pa.array(total)], ["i", "n"])
-
-    rows = texts.mapInArrow(counts, "i int, n bigint").groupBy("i").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(SKETCH, np.int64)
-    for r in rows:
-        total[r["i"]] = r["n"]
+                h = word_hashes(text.as_py() or "", hashes)
+                np.add.at(total, _shingle_counter(np.unique(run_of_shingles(h, size))), 1)
+                np.add.at(total, _word_counter(h), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["i", "n"])
+
+    rows = texts.mapInArrow(counts, "i int, n bigint").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(SKETCH + WORDS, np.int64)
+    total[rows.column("i").to_numpy()] = rows.column("n").to_numpy()
     return total
 
 
+def parity_marks(s: np.ndarray) -> np.ndarray:
+    """A bit for each of 64 * MARKS classes of shingles: whether the set holds an odd number of them."""
+    held = np.bincount((s & np.uint64(64 * MARKS - 1)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(held.astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """One row per document (id, text): set size, digest of the set, prefix, and matches asked for."""
+    """One row per document (id, text): set size, digest of the set, prefix, matches asked for, and parity marks."""
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(docs.select("text"), size))
 
     def sets(batches):
         hashes, seen = WordHashes(), sketch.value
-        usual = np.median(seen)
+        usual = int(np.median(seen[:SKETCH]))
         for batch in batches:
-            sizes, digests, prefixes, matches = [], [], [], []
+            sizes, digests, prefixes, matches, marks = [], [], [], [], []
             for text in batch.column(1):
-                s = shingle_hashes(text.as_py() or "", hashes, size)
+                h = word_hashes(text.as_py() or "", hashes)
+                s, at = np.unique(run_of_shingles(h, size), return_index=True)
                 n = len(s)
-                often = seen[(s >> np.uint64(48)).astype(np.int64)]
-                rare_first = np.lexsort((s, often))
+                # A shingle is at most as common as its rarest word. Passages that recur make common shingles of rare words.
+                words = seen[_word_counter(h)]
+                rarest = np.min([words[at + k] for k in range(min(size, len(h)))], axis=0) if n else at
+                excess = np.maximum(seen[_shingle_counter(s)] - 2 * usual, 0)
+                rare_first = np.lexsort((s, rarest, excess))
                 base = n - -(-percent * n // 100)
                 # Candidates of a prefix are at most the other holders of its shingles, divided by the matches asked for.
-                others = np.cumsum(np.maximum(often[rare_first][: base + MOST_MATCHES] - usual, 1))
+                others = np.cumsum(np.maximum(excess, 1)[rare_first[: base + MOST_MATCHES]])
                 asked = min(range(1, min(MOST_MATCHES, n - base) + 1), key=lambda k: others[base + k - 1] / k, default=0)
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()))
                 prefixes.append(s[rare_first[: base + asked]].view(np.int64))
                 matches.append(asked)
+                marks.append(parity_marks(s))
+            marks = np.array(marks, np.int64).reshape(-1, MARKS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(matches, pa.int32())],
-                ["id", "n", "digest", "prefix", "asked"],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(matches, pa.int32()), *(pa.array(marks[:, k]) for k in range(MARKS))],
+                ["id", "n", "digest", "prefix", "asked", *(f"m{k}" for k in range(MARKS))],
             )
 
-    return docs.select("id", "text").mapInArrow(sets, "id bigint, n int, digest binary, prefix array<bigint>, asked int")
+    marks = ", ".join(f"m{k} bigint" for k in range(MARKS))
+    return docs.select("id", "text").mapInArrow(sets, f"id bigint, n int, digest binary, prefix array<bigint>, asked int, {marks}")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -158,29 +195,43 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     members = sets.select("id", "n", "digest").join(equal, "digest", "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     members = written(members, "equal-sets")
     firsts = sets.join(members.where("id = first").select("id").distinct(), "id", "left_semi")
-    tokens = written(firsts.select("id", "n", "asked", F.posexplode("prefix").alias("at", "token")), "prefix-shingles")
+    tokens = firsts.select("id", "n", "asked", F.posexplode("prefix").alias("at", "token"))
 
     # The document in which a shingle comes earliest has the fewest rare shingles of its own, and resembles most others.
     centre = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("at", "id", "n")).alias("c")).where("holders > 1")
-    shared = written(tokens.join(centre.select("token", "c"), "token"), "shared-shingles")
+    shared = written(tokens.join(centre, "token"), "shared-shingles")
     within = lambda n, m, at, most: F.col(at) < F.col(n) - least_overlap(F.col(n), F.col(m), percent) + most
     sized = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
-    to_centre = shared.select("id", "n", "at", F.col("c.id").alias("b"), F.col("c.n").alias("m"), F.col("c.at").alias("bt")).where("id <> b")
-    to_centre = to_centre.where(sized("n", "m") & within("n", "m", "at", MOST_MATCHES) & within("m", "n", "bt", MOST_MATCHES))
-    links = written(_linked(to_centre.select(F.col("id").alias("a"), "b").distinct(), docs, size, percent), "links")
-    joined = written(connected_components(links), "joined")
-
-    # What is left are documents of different components that share prefix shingles.
-    placed = shared.drop("c").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    marks = lambda i: sets.select(F.col("id").alias(i), *[F.col(f"m{k}").alias(f"{i}{k}") for k in range(MARKS)])
+    apart = lambda i, j: sum((F.bit_count(F.col(f"{i}{k}").bitwiseXOR(F.col(f"{j}{k}"))) for k in range(1, MARKS)), F.bit_count(F.col(f"{i}0").bitwiseXOR(F.col(f"{j}0"))))
+    close = lambda i, j, n, m: apart(i, j) <= F.col(n) + F.col(m) - 2 * least_overlap(F.col(n), F.col(m), percent)
+
+    to_centre = shared.select(F.col("id").alias("a"), "n", "at", F.col("c.id").alias("b"), F.col("c.n").alias("m"), F.col("c.at").alias("bt")).where("a <> b")
+    to_centre = to_centre.where(sized("n", "m") & within("n", "m", "at", MOST_MATCHES) & within("m", "n", "bt", MOST_MATCHES)).select("a", "b", "n", "m").distinct()
+    near = to_centre.join(marks("b"), "b").join(marks("a"), "a").where(close("a", "b", "n", "m")).select("a", "b", apart("a", "b").alias("apart"))
+    near = written(near, "near-centres")
+    # One link is enough to join a component, so each document meets its nearest centre first.
+    nearest = near.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("c")).select("a", F.col("c.b").alias("b"))
+    joined = written(connected_components(_linked(nearest, docs, size, percent)), "joined")
+
+    # What is left are documents of different components: those near further centres, and those that share prefix
+    # shingles with each other. Their shingles' centres have met them all.
+    component = lambda i, c: joined.select(F.col("id").alias(i), F.col("component").alias(c))
+    still = near.join(nearest, ["a", "b"], "left_anti").join(component("a", "ca"), "a", "left").join(component("b", "cb"), "b", "left")
+    still = still.where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b")
+    placed = shared.where("holders > 2 and id <> c.id").drop("c", "holders").join(component("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = written(placed.join(mixed_tokens.select("token"), "token"), "apart")
-    other = placed.select("token", *[F.col(c).alias(f"{c}2") for c in ("id", "n", "asked", "at", "component")])
+    placed = placed.join(mixed_tokens.select("token"), "token").withColumnRenamed("id", "a").join(marks("a"), "a")
+    placed = written(placed, "different-components")
+    other = placed.select("token", *[F.col(c).alias(f"{c}2") for c in ("n", "asked", "at", "component")], F.col("a").alias("b"), *[F.col(f"a{k}").alias(f"b{k}") for k in range(MARKS)])
     asked = F.least("asked", "asked2")
-    met = placed.join(other, "token").where(
-        (F.col("component") < F.col("component2")) & sized("n", "n2") & within("n", "n2", "at", asked) & within("n2", "n", "at2", asked)
+    met = placed.join(
+        other,
+        (placed["token"] == other["token"]) & (F.col("component") < F.col("component2")) & sized("n", "n2")
+        & within("n", "n2", "at", asked) & within("n2", "n", "at2", asked) & close("a", "b", "n", "n2"),
     )
-    pairs = met.groupBy(F.col("id").alias("a"), F.col("id2").alias("b")).agg(F.count(F.lit(1)).alias("found"), F.min(asked).alias("asked")).where("found >= asked")
-    more = _linked(pairs.select("a", "b"), docs, size, percent)
+    pairs = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("found"), F.min(asked).alias("asked")).where("found >= asked")
+    more = _linked(pairs.select("a", "b").union(still).distinct(), docs, size, percent)
     all_links = written(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), "all-links")
     groups = connected_components(all_links)
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", "n", F.coalesce("component", "first").alias("component"))

@@ -70,6 +70,23 @@ def test_near_copies(docs):
     assert {i: (r.n, r.component) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_groups_of_edited_copies(spark):
+    # Made-up copies with so many edits that most of them resemble only some of the others.
+    rng, texts = random.Random(5), []
+    for base in range(4):
+        start = [f"w{rng.randrange(400)}" for _ in range(150)]
+        texts += [" ".join(f"new{rng.random()}" if rng.random() < edits else w for w in start) for edits in (0.01, 0.02, 0.03, 0.05) for _ in range(15)]
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 20 < len(set(group)) < 230
+    rows = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    assert {r.id: r.component for r in prefix_join.near_copies(rows, size=3, percent=90).collect()} == dict(enumerate(group))
+
+
 def test_recurring_passages(docs):
     words = {i: (t or "").split() for i, t in enumerate(TEXTS)}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
