@@ -2,8 +2,9 @@
 
 A window of consecutive words that also starts elsewhere is removed wherever it
 occurs. Each window is named by its anchor, the short phrase in it with the
-smallest hash, which is the same wherever the window occurs. Counting anchors
-with what surrounds them confirms the recurring passages. Documents are then
+smallest hash, which is the same wherever the window occurs. Anchors are counted
+first. Where one recurs with the same surroundings, so do all its windows; only
+where surroundings differ are single windows compared. Documents are then
 dealt into shards; each shard compiles an Aho-Corasick automaton of the confirmed
 phrases its documents hold and streams the documents through it to locate every
 occurrence.
@@ -57,7 +58,7 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def anchor_table(texts: DataFrame) -> DataFrame:
-    """One row per anchor of each text (key, text): its phrase, half of each window's hash and the digest of them all.
+    """One row per anchor of each text (key, text): its phrase, its number of windows and the digest of its surroundings.
 
     ``before`` is how many words the first window starts ahead of the anchor.
     """
@@ -67,7 +68,7 @@ def anchor_table(texts: DataFrame) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
-                parts = [[] for _ in range(7)]
+                parts = [[] for _ in range(6)]
                 for row, text in enumerate(batch.column(1)):
                     words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
                     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -77,18 +78,17 @@ def anchor_table(texts: DataFrame) -> DataFrame:
                     windows = run_hashes(h, WINDOW)
                     # The windows of an anchor together are the run of words from the first to the end of the last.
                     sums = np.add.reduceat(windows * (np.arange(len(windows), dtype=np.uint64) - np.repeat(first, count).astype(np.uint64) + _ONE), first)
-                    for part, values in zip(parts, (np.full(len(at), row), at, phrase, at - first, count, mixed(sums), (windows >> np.uint64(32)).astype(np.uint32).view(np.int32))):
+                    for part, values in zip(parts, (np.full(len(at), row), at, phrase, at - first, count, mixed(sums + (at - first).astype(np.uint64)))):
                         part.append(values)
                 if not parts[0]:
                     continue
-                rows, at, phrase, before, count, digest, windows = map(np.concatenate, parts)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), pa.array(windows))
+                rows, at, phrase, before, count, digest = map(np.concatenate, parts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), pa.array(at, pa.int32()), pa.array(phrase.view(np.int64)), pa.array(before, pa.int32()), pa.array(digest.view(np.int64)), lists],
-                    ["key", "at", "phrase", "before", "digest", "windows"],
+                    [batch.column(0).take(pa.array(rows)), pa.array(at, pa.int32()), pa.array(phrase.view(np.int64)), pa.array(before, pa.int32()), pa.array(count, pa.int32()), pa.array(digest.view(np.int64))],
+                    ["key", "at", "phrase", "before", "windows", "digest"],
                 )
 
-    return texts.select("key", "text").mapInArrow(found, "key bigint, at int, phrase bigint, before int, digest bigint, windows array<int>")
+    return texts.select("key", "text").mapInArrow(found, "key bigint, at int, phrase bigint, before int, windows int, digest bigint")
 
 
 def recurring_windows(table: DataFrame, texts: DataFrame) -> DataFrame:
@@ -96,41 +96,36 @@ def recurring_windows(table: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``table`` holds the anchors of ``texts`` (key, text).
     """
-    contexts = table.groupBy("phrase", "before", "digest").agg(F.count(F.lit(1)).alias("copies"))
-    phrases = contexts.groupBy("phrase").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("contexts")).where("all > 1")
-    candidates = written(table.join(phrases, "phrase"), "phrase-candidates")
-    # Where all occurrences of a phrase have the same surroundings, all their windows recur.
-    alike = F.expr("shiftleft(shiftleft(1, size(windows)) - 1, before - size(windows) + 1)")
-    same = candidates.where("contexts = 1").select("key", "at", alike.alias("mask"))
-    each = candidates.where("contexts > 1").select("key", "at", "phrase", "before", F.posexplode("windows").alias("i", "window")).withColumn("ahead", F.col("before") - F.col("i"))
-    twice = each.groupBy("phrase", "ahead", "window").count().where("count > 1").drop("count")
-    mixed_ones = each.join(twice, ["phrase", "ahead", "window"]).groupBy("key", "at").agg(F.bit_or(F.expr("shiftleft(1, ahead)")).alias("mask"))
-    return same.union(without_chance_matches(written(mixed_ones, "half-matched"), texts))
+    phrases = table.groupBy("phrase").agg(F.count(F.lit(1)).alias("all"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("all > 1")
+    every = F.expr("shiftleft(shiftleft(1, windows) - 1, before - windows + 1)").alias("mask")
+    spots = written(table.join(phrases, "phrase").select("key", "at", every, F.expr("low = high").alias("alike")), "recurring-phrases")
+    return spots.where("alike").select("key", "at", "mask").union(without_single_windows(spots.where("not alike").select("key", "at", "mask"), texts))
 
 
-def without_chance_matches(spots: DataFrame, texts: DataFrame) -> DataFrame:
-    """``spots`` (key, at, mask) without the windows whose full hash occurs once: they met another in half of it only."""
+def without_single_windows(spots: DataFrame, texts: DataFrame) -> DataFrame:
+    """``spots`` (key, at, mask) without the windows that occur once among them."""
 
     def hashed(batches):
         hashes = WordHashes()
         for batch in batches:
-            parts = [[] for _ in range(5)]
+            parts = [[] for _ in range(3)]
             for key, text, here in zip(*(batch.column(i) for i in range(3))):
                 words = text.as_py().encode("utf-8", "surrogatepass").split()
                 h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
                 at, mask = (np.array([s[c] for s in here.as_py()], np.int64) for c in ("at", "mask"))
                 row, ahead = np.nonzero(mask[:, None] >> np.arange(PLACES) & 1)
                 at = at[row]
-                for part, values in zip(parts, (np.full(len(at), key.as_py()), at, ahead, run_hashes(h, PHRASE)[at].view(np.int64), run_hashes(h, WINDOW)[at - ahead].view(np.int64))):
+                for part, values in zip(parts, (np.full(len(at), key.as_py()), at * PLACES + ahead, run_hashes(h, WINDOW)[at - ahead].view(np.int64))):
                     part.append(values)
             if parts[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p), t) for p, t in zip(parts, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))], ["key", "at", "ahead", "phrase", "window"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(p), pa.int64()) for p in parts], ["key", "place", "window"])
 
     listed = spots.groupBy("key").agg(F.collect_list(F.struct("at", "mask")).alias("spots"))
-    full = texts.join(listed, "key").select("key", "text", "spots").mapInArrow(hashed, "key bigint, at int, ahead int, phrase bigint, window bigint")
-    once = full.groupBy("phrase", "ahead", "window").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("at").alias("at")).where("n = 1")
-    chance = once.groupBy("key", "at").agg(F.bit_or(F.expr("shiftleft(1, ahead)")).alias("chance"))
-    return spots.join(chance, ["key", "at"], "left").select("key", "at", F.expr("mask & ~coalesce(chance, 0)").alias("mask")).where("mask <> 0")
+    found = texts.join(listed, "key").select("key", "text", "spots").mapInArrow(hashed, "key bigint, place bigint, window bigint")
+    once = found.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("place").alias("place")).where("n = 1")
+    at, ahead = F.expr(f"cast(place div {PLACES} as int)").alias("at"), F.expr(f"shiftleft(1, cast(place % {PLACES} as int))")
+    single = once.groupBy("key", at).agg(F.bit_or(ahead).alias("single"))
+    return spots.join(single, ["key", "at"], "left").select("key", "at", F.expr("mask & ~coalesce(single, 0)").alias("mask")).where("mask <> 0")
 
 
 def _mark(words: list[bytes], joined: bytes, automaton, recurring: dict, hashes: WordHashes) -> np.ndarray:
@@ -162,7 +157,7 @@ def without_recurring(docs: DataFrame) -> DataFrame:
     rows = docs.select("id", "text", F.xxhash64("id", "text").alias("key"))
     table = written(anchor_table(rows), "anchors")
     spots = recurring_windows(table, rows)
-    words = table.agg(F.sum(F.size("windows"))).first()[0] or 0
+    words = table.agg(F.sum("windows")).first()[0] or 0
     shards = max(1, words // SHARD_WORDS + 1) * 4
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
 
