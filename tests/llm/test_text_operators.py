@@ -211,6 +211,22 @@ def test_one_kind_of_finding_is_judged_by_its_surroundings(spark):
         assert [r.text for r in secret_forest.redact_secrets(docs).orderBy("doc_id").collect()] == expected
 
 
+def test_clauses_decide_what_an_insult_weighs(spark):
+    # Made-up clauses around a made-up insult.
+    lexicon = clause_grammar.Lexicon({"zarkface$": 2.0})
+    weigh = lambda text: clause_grammar.clause_features(text, lexicon)[2]
+    plain = weigh("such a zarkface came here today")
+    assert weigh("you are a zarkface came today") > plain and weigh("a zarkface is what you are") > plain
+    for milder in ("this is not a zarkface today", "he said that a zarkface came", "such a zarkface today, he said", "you zarkface, somebody once called out"):
+        assert 0 < weigh(milder) < plain
+    assert weigh("It is not late. Such a zarkface! He said hello.") == plain
+    grammar = ({"zarkface$": 2.0}, np.array([-2.0, 1.0, 1.0]))
+    rows = spark.createDataFrame([("zarkface " * 9, 7, {"k": 1}), (None, 8, None), ("", 9, None)], "text string, toxicity int, `a.b` map<string,int>")
+    got = clause_grammar.toxicity(rows, grammar)
+    assert got.columns == ["text", "a.b", "toxicity"] and [r.toxicity > 0.5 for r in got.collect()] == [True, False, False]
+    assert clause_grammar.toxicity(rows.limit(0), grammar).count() == 0
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
