@@ -31,7 +31,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = F.coalesce(F.col(text_col), F.lit(""))
     body = F.regexp_replace(text, f"{BLANK}+", "")
     rows = docs.select(
-        F.struct(*[F.col(c) for c in carry or [id_col]]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in carry or [id_col]]).alias("row"),
         F.col(id_col).alias("id"),
         F.char_length(text).alias("chars"),
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(pieces)).alias("piece"),

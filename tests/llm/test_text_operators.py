@@ -42,6 +42,8 @@ def test_equal_texts(docs):
             assert got[i].kept == (i == min(members)[1])
     assert content_sort.drop_copies(docs.union(docs)).count() == len(groups)
     assert content_sort.drop_copies(docs.limit(0)).columns == docs.columns
+    odd = docs.select("*", F.lit(1).alias("a.b"), F.create_map(F.lit("k"), F.lit(1)).alias("size"))
+    assert content_sort.drop_copies(odd).columns == odd.columns and content_sort.drop_copies(odd).count() == len(groups)
 
 
 def test_ring_fills_shards_evenly_and_moves_little(spark):
