@@ -2,10 +2,10 @@
 
 Texts are equal when they agree after white space is deleted. Splitters sampled
 from the data range-partition the normalised texts, Spark's external sort puts
-equal texts next to each other, and a window compares each text in full with its
-neighbour. The copies of one text are dealt over several pieces, so that a text
-which fills a third of the table is sorted by several tasks; the pieces' first
-rows then meet under the text's SHA-256.
+equal texts next to each other, and comparing neighbours in full finds each run of
+copies, its size and its best row. The copies of one text are dealt over several
+pieces, so that a text which fills a third of the table is sorted by several tasks;
+only the pieces' runs, one row each, then meet under the text's SHA-256.
 """
 
 from __future__ import annotations
@@ -37,22 +37,28 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(pieces)).alias("piece"),
         body.alias("body"),
     ).withColumn("lead", F.substring("body", 1, SPLITTER_CHARS))
-    neighbours = Window.partitionBy("lead", "piece", "body").orderBy(F.desc("chars"), F.asc_nulls_last("id"))
-    ranked = (
-        rows.repartitionByRange("lead", "piece")
-        .withColumn("first", F.row_number().over(neighbours) == 1)
-        .select("row", "id", "chars", "first", F.sha2("body", 256).alias("sha"))
+    copies = Window.partitionBy("lead", "piece", "body").orderBy(F.desc("chars"), F.asc_nulls_last("id"))
+    ranked = rows.repartitionByRange("lead", "piece").select(
+        "row",
+        "id",
+        "chars",
+        "piece",
+        (F.row_number().over(copies) == 1).alias("first"),
+        F.count(F.lit(1)).over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("copies"),
+        F.sha2("body", 256).alias("sha"),
     )
     ranked = written(ranked, "content-sort")
-    head = F.when(F.col("first"), F.struct((-F.col("chars")).alias("less"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id")))
-    groups = ranked.groupBy("sha").agg(F.count(F.lit(1)).alias("size"), F.min(head).alias("best")).where("size > 1")
+    # One row per run of equal neighbours; a text has at most one run in each piece.
+    best = F.struct((-F.col("chars")).alias("less"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"), "piece")
+    runs = ranked.where("first").groupBy("sha").agg(F.sum("copies").alias("size"), F.min(best).alias("best"), F.collect_list("piece").alias("pieces"))
+    groups = runs.where("size > 1").select("sha", "size", "best", F.explode("pieces").alias("piece"))
     alone = F.col("size").isNull()
-    return ranked.join(groups, "sha", "left").select(
+    return ranked.join(groups, ["sha", "piece"], "left").select(
         "row",
         "id",
         F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
-        (alone | (F.col("first") & F.col("id").eqNullSafe(F.col("best.id")) & (F.col("chars") == -F.col("best.less")))).alias("kept"),
+        (alone | (F.col("first") & (F.col("piece") == F.col("best.piece")))).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )
 
