@@ -5,9 +5,9 @@ occurs. Each window is named by its anchor, the short phrase in it with the
 smallest hash, which is the same wherever the window occurs. Anchors are counted
 first. Where one recurs with the same surroundings, so do all its windows; only
 where surroundings differ are single windows compared. Documents are then
-dealt into shards; each shard compiles an Aho-Corasick automaton of the confirmed
-phrases its documents hold and streams the documents through it to locate every
-occurrence.
+dealt into shards. Each shard gets every confirmed phrase once, from one place,
+compiles them into an Aho-Corasick automaton and streams all its documents through
+it to locate every occurrence.
 """
 
 from __future__ import annotations
@@ -92,18 +92,19 @@ def anchor_table(texts: DataFrame) -> DataFrame:
 
 
 def recurring_windows(table: DataFrame, texts: DataFrame) -> DataFrame:
-    """(key, at, mask): anchors with recurring windows; bit i of the mask stands for the window that starts i words ahead.
+    """(key, at, mask, passage): anchors with recurring windows; bit i of the mask stands for the window that starts i words ahead.
 
+    Anchors with the same phrase and surroundings have the same ``passage``.
     ``table`` holds the anchors of ``texts`` (key, text).
     """
     phrases = table.groupBy("phrase").agg(F.count(F.lit(1)).alias("all"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("all > 1")
     every = F.expr("shiftleft(shiftleft(1, windows) - 1, before - windows + 1)").alias("mask")
-    spots = written(table.join(phrases, "phrase").select("key", "at", every, F.expr("low = high").alias("alike")), "recurring-phrases")
-    return spots.where("alike").select("key", "at", "mask").union(without_single_windows(spots.where("not alike").select("key", "at", "mask"), texts))
+    spots = written(table.join(phrases, "phrase").select("key", "at", every, F.col("digest").alias("passage"), F.expr("low = high").alias("alike")), "recurring-phrases")
+    return spots.where("alike").drop("alike").union(without_single_windows(spots.where("not alike").drop("alike"), texts))
 
 
 def without_single_windows(spots: DataFrame, texts: DataFrame) -> DataFrame:
-    """``spots`` (key, at, mask) without the windows that occur once among them."""
+    """``spots`` (key, at, mask, passage) without the windows that occur once among them."""
 
     def hashed(batches):
         hashes = WordHashes()
@@ -125,7 +126,7 @@ def without_single_windows(spots: DataFrame, texts: DataFrame) -> DataFrame:
     once = found.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("place").alias("place")).where("n = 1")
     at, ahead = F.expr(f"cast(place div {PLACES} as int)").alias("at"), F.expr(f"shiftleft(1, cast(place % {PLACES} as int))")
     single = once.groupBy("key", at).agg(F.bit_or(ahead).alias("single"))
-    return spots.join(single, ["key", "at"], "left").select("key", "at", F.expr("mask & ~coalesce(single, 0)").alias("mask")).where("mask <> 0")
+    return spots.join(single, ["key", "at"], "left").select("key", "at", F.expr("mask & ~coalesce(single, 0)").alias("mask"), "passage").where("mask <> 0")
 
 
 def _mark(words: list[bytes], joined: bytes, automaton, recurring: dict, hashes: WordHashes) -> np.ndarray:
@@ -188,7 +189,9 @@ def without_recurring(docs: DataFrame) -> DataFrame:
             kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if removed[-1] else words))
         return pa.table([texts.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept_text"])
 
-    dealt = rows.select("id", "text", "key", shard).groupBy("shard").cogroup(spots.select("key", "at", "mask", shard).groupBy("shard"))
+    # One place per shard stands for all others of a passage; the automaton finds those.
+    samples = spots.groupBy(shard, "passage").agg(F.min(F.struct("key", "at", "mask")).alias("place")).select("shard", "place.*")
+    dealt = rows.select("id", "text", "key", shard).groupBy("shard").cogroup(samples.groupBy("shard"))
     return dealt.applyInArrow(located, "id bigint, n_words bigint, n_removed bigint, kept_text string")
 
 

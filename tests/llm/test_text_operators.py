@@ -98,6 +98,21 @@ def test_recurring_passages(docs):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone))
 
 
+def test_each_copy_of_a_passage_is_located(spark):
+    """A shard is told one place of a passage; its automaton has to find the others."""
+    rows = [(i, f"{'before ' * (i % 7)}own{i} {PASSAGE} rest{i}") for i in range(60)]
+    got = by_id(phrase_automata.without_recurring(spark.createDataFrame(rows, "id bigint, text string")))
+    assert all(got[i].kept_text == f"{'before ' * (i % 7)}own{i} rest{i}" for i, _ in rows)
+
+
+def test_runs_of_neighbours_add_up(spark):
+    """Copies dealt over several pieces are counted by comparing neighbours, then added up."""
+    rows = spark.range(500).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 5 < 3, "hot text").otherwise(F.concat(F.lit("text "), F.col("id") % 50)).alias("text"))
+    got = content_sort.copy_groups(rows, pieces=4).collect()
+    assert sorted(Counter((r.keep_id, r.group_size) for r in got).items()) == [((0, 300), 300)] + [((i, 10), 10) for i in range(50) if i % 5 >= 3]
+    assert sum(r.kept for r in got) == 21
+
+
 def test_passages_that_agree_in_half_a_hash_stay(spark):
     # Made-up passages of 35 words that differ in the last one only, tried until two agree in the upper half of their hashes.
     start, hashes, seen = [f"start{i}" for i in range(34)], prefix_join.WordHashes(), {}
