@@ -98,8 +98,13 @@ def recurring_windows(table: DataFrame, texts: DataFrame) -> DataFrame:
     ``table`` holds the anchors of ``texts`` (key, text).
     """
     phrases = table.groupBy("phrase").agg(F.count(F.lit(1)).alias("all"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("all > 1")
+    phrases = written(phrases, "phrases")
+    # Phrases that fill more than a quarter of a task: at most this many, so they are looked up in a broadcast.
+    most = 4 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = F.broadcast(phrases.where(F.col("all") * most > table.count()))
+    counted = table.join(common, "phrase").unionByName(table.join(common, "phrase", "left_anti").join(phrases, "phrase"))
     every = F.expr("shiftleft(shiftleft(1, windows) - 1, before - windows + 1)").alias("mask")
-    spots = written(table.join(phrases, "phrase").select("key", "at", every, F.col("digest").alias("passage"), F.expr("low = high").alias("alike")), "recurring-phrases")
+    spots = written(counted.select("key", "at", every, F.col("digest").alias("passage"), F.expr("low = high").alias("alike")), "recurring-phrases")
     return spots.where("alike").drop("alike").union(without_single_windows(spots.where("not alike").drop("alike"), texts))
 
 

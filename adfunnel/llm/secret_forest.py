@@ -1,10 +1,11 @@
 """Secret scanning: candidates by pattern, false positives removed by a random forest.
 
 A candidate is a value assigned to a credential's name, whatever it looks like, or
-a long run of key-like characters with a digit in it. The forest judges its length, the changes between character classes, how much of it common
-words cover, the document's path, and the words around it. It learns from
-labelled findings; where a caller has none, findings that their surroundings or
-their form settle serve as labels.
+a long run of key-like characters with a digit in it. The forest judges its length,
+the changes between character classes, how much of it common words cover, the
+document's path, and the words around it. It learns from the labelled findings of
+``labelled_findings`` and those that a caller adds, so a document's result does not
+depend on other documents.
 """
 
 from __future__ import annotations
@@ -15,28 +16,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .labelled_findings import COMMON_WORDS, FINDINGS
 from .text import read_documents, written
 
-#: A credential's name up to the value assigned to it. Its length is bounded, as what looks back must be.
-NAME = r"(?i:token|secret|passw(?:or)?d|pwd|passphrase|api.?key|access.?key|private.?key|credential|auth(?:orization)?|bearer)s?(?![a-z])[\w\-]{0,20}"
-ASSIGNED = NAME + r"[\"'`]?\s{0,20}[:=]>?\s{0,20}(?:(?i:bearer|basic)\s)?"
+#: Words that make a name that of a credential.
+NAME = r"(?i:token|secret|passw(?:or)?d|pwd|passphrase|api.?key|access.?key|private.?key|credential|auth(?:orization)?|bearer)s?(?![a-z])"
+#: What stands between a name and its value.
+SIGN = r"[\"'`\]]*+\s*+[:=]"
+#: A credential's name of any length, up to the value assigned to it. The first look ahead passes over most words.
+ASSIGNED = rf"(?<![\w\-])(?=(?:\w++\s)?[\w\-]++{SIGN})(?=[\w\-]*?{NAME})(?:(?i:api|access|private)\s)?[\w\-]++{SIGN}=?>?\s*+(?:(?i:bearer|basic)\s)?+"
 #: A quoted value ends at its closing quote, any other at white space, without the punctuation before it.
-VALUES = [rf"(?<={ASSIGNED}{q})[^\n{q}][^\n]*?(?<!\\)(?={q})" for q in "\"'`"] + [rf"(?<={ASSIGNED}[\"'`]?)(?![\"'`]|(?i:bearer|basic)\s)\S*[^\s,;.)\]}}\"'`]"]
-#: Most places are passed over by the short look back for an assignment.
-AFTER_NAME = rf"(?<=[:=]>?\s{{0,20}}(?:(?i:bearer|basic)\s)?[\"'`]?)(?=\S)(?:{'|'.join(VALUES)})"
-#: A run starts behind the name and sign of an assignment, not with them.
-LONG_RUN = rf"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{{0,80}}[0-9])(?![\w\-]{{0,40}}?{NAME}\s{{0,20}}[:=])[A-Za-z0-9+/_\-]{{16,}}={{0,2}}"
-CANDIDATE = f"{AFTER_NAME}|{LONG_RUN}"
+VALUES = [rf"{q}[^\n{q}][^\n]*?(?<!\\)(?={q})" for q in "\"'`"] + [r"[\"'`]?+(?![\"'`])\S*[^\s,;.)\]}\"'`]"]
+KEY_LIKE = r"[A-Za-z0-9+/_\-]"
+#: A run that is itself a credential's name with an assignment is left to the pattern above.
+LONG_RUN = rf"(?<!{KEY_LIKE})(?={KEY_LIKE}{{16}})(?=[A-Za-z+/_\-]*+[0-9])(?!(?={KEY_LIKE}++{SIGN}){KEY_LIKE}*?{NAME}){KEY_LIKE}++={{0,2}}"
+CANDIDATE = f"{ASSIGNED}(?:{'|'.join(VALUES)})|{LONG_RUN}"
+#: The part of a match that stays when its value is redacted.
+LEAD = rf"^{ASSIGNED}[\"'`]?"
 #: Values that name no credential: types, blanks to fill in, and code that fetches the value.
 NO_VALUE = r"^(?i:true|false|none|null|nil|undefined|string|str|text|required|optional|yes|no)$|^[$<{%]|^[A-Za-z_][\w.]*[(\[]"
 #: Characters kept on each side of a candidate.
 AROUND = 48
-#: Words that speak for plain text inside a candidate.
-DICTIONARY = "the and ing tion ment user name test example sample file data http html image version release build page item order number"
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw(or)?d|passwd|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 HARMLESS_WORDS = r"(?i)(sha-?1|sha-?256|md5|digest|checksum|commit|revision|uuid|card|account|invoice|phone|isbn)"
 PLACEHOLDER_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
-#: Labelled findings that the forest learns from, at most, of each label.
+#: Findings of each label that the forest learns from, at most, if a caller adds some.
 LEARN_FROM = 10_000
 REDACTED = "<secret>"
 
@@ -47,14 +51,26 @@ def find_candidates(docs: DataFrame, text_col: str = "text", path_col: str | Non
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     cut = docs.select(
-        F.struct(*others, F.lit(0).alias("_")).alias("row"), F.xxhash64(*others, text).alias("key"), path.alias("path"),
-        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split(text, CANDIDATE).alias("between"),
-    ).where(F.size("values") > 0)
-    one = F.posexplode(F.transform("values", lambda v, i: F.struct(v.alias("value"), F.right(F.get("between", i), F.lit(AROUND)).alias("before"), F.left(F.get("between", i + 1), F.lit(AROUND)).alias("after"))))
-    return cut.select("row", "key", "path", one.alias("number", "c")).select("row", "key", "path", "number", "c.*")
+        F.struct(*others, F.lit(0).alias("_")).alias("row"), F.xxhash64(*hashable(docs, text_col), text).alias("key"), path.alias("path"),
+        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("matches"), F.split(text, CANDIDATE).alias("between"),
+    ).where(F.size("matches") > 0)
+    near = lambda m, i: F.struct(m.alias("match"), F.right(F.get("between", i), F.lit(AROUND)).alias("ahead"), F.left(F.get("between", i + 1), F.lit(AROUND)).alias("after"))
+    one = cut.select("row", "key", "path", F.posexplode(F.transform("matches", near)).alias("number", "c")).select("row", "key", "path", "number", "c.*", lead("c.match").alias("lead"))
+    value, before = F.expr("substring(match, char_length(lead) + 1)"), F.right(F.concat("ahead", "lead"), F.lit(AROUND))
+    return one.select("row", "key", "path", "number", value.alias("value"), before.alias("before"), "after", (F.col("lead") != "").alias("named"))
 
 
-def features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:
+def lead(match: Column | str) -> Column:
+    """The name, sign and opening quote ahead of a match's value; empty for a run that stands alone."""
+    return F.regexp_extract(match, LEAD, 0)
+
+
+def hashable(docs: DataFrame, text_col: str) -> list[Column]:
+    """The columns besides the text that tell rows apart; those that hold maps cannot be hashed."""
+    return [F.col(f"`{f.name}`") for f in docs.schema if f.name != text_col and "map<" not in f.dataType.simpleString()]
+
+
+def features(value: Column, before: Column, after: Column, path: Column, named: Column) -> dict[str, Column]:
     """What the forest sees of a finding."""
     size = F.char_length(value)
     left = lambda pattern: F.char_length(F.regexp_replace(value, pattern, "")) / size
@@ -66,8 +82,10 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
         "capitals": left("[^A-Z]+"),
         "signs": left("[A-Za-z0-9]+"),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / size,
-        "dictionary": 1 - left(f"(?i)({'|'.join(DICTIONARY.split())})"),
-        "assigned": flag(before.rlike(r"[:=]>?\s*[\"'`]?$")),
+        "dictionary": 1 - left(f"(?i)({'|'.join(sorted(COMMON_WORDS, key=len, reverse=True))})"),
+        "named": flag(named),
+        "number": flag(value.rlike(r"^[0-9\-]+$")),
+        "words": F.size(F.split(value, r"\s+")).cast("double"),
         "quoted": flag(before.rlike(r"[\"'`]$") & after.rlike(r"^[\"'`]")),
         "credential_word": flag(before.rlike(CREDENTIAL_WORDS)),
         "harmless_word": flag(before.rlike(HARMLESS_WORDS)),
@@ -82,37 +100,28 @@ def in_prose(value: Column, before: Column, after: Column) -> Column:
     return value.rlike(r"^[A-Za-z]+$") & ~before.rlike(r"[\"'`]$") & after.rlike(r"^,? [a-z]+\b(?!\s*[:=])")
 
 
-def settled_label(value: Column, before: Column, after: Column) -> Column:
-    """1 for a value assigned to a credential's name, 0 for what is plainly none, else null.
-
-    Plainly none are words of a sentence, values that name no credential, named
-    digests, and plain numbers or repeated characters without a credential's name.
-    """
-    credential = before.rlike(ASSIGNED + r"[\"'`]?$")
-    none = value.rlike(NO_VALUE) | in_prose(value, before, after) | before.rlike(HARMLESS_WORDS + r"\W{0,4}$")
-    return F.when(none, 0).when(credential, 1).when(value.rlike(r"^[0-9\-]+$|^(.)\1+$"), 0)
+def labelled_findings(spark: SparkSession) -> DataFrame:
+    """The library's own labelled findings, as ``find_candidates`` gives them, with ``label``."""
+    docs = spark.createDataFrame([(float(label), path, text) for label, path, text in (line.split(" ", 2) for line in FINDINGS)], "label double, source string, text string")
+    return find_candidates(docs).select("value", "before", "after", "path", "named", "row.label")
 
 
 def judge_findings(found: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``found`` with ``probability`` and ``is_secret``.
 
-    ``labelled`` holds value, before, after, path and label (0 or 1). Without
-    labels of both kinds there is nothing to learn, and only findings that their
-    surroundings settle as credentials count as secrets.
+    ``labelled`` adds findings to learn from: the columns of ``find_candidates`` and a label, 0 or 1.
     """
-    if labelled is None:
-        labelled = found.withColumn("label", settled_label(F.col("value"), F.col("before"), F.col("after"))).where("label is not null")
-    seen = features(*(F.col(c) for c in ("value", "before", "after", "path")))
-    sample = labelled.select(F.col("label").cast("double").alias("label"), *[c.alias(n) for n, c in seen.items()], F.xxhash64("value", "before").alias("h"))
-    part = lambda label: sample.where(F.col("label") == label).orderBy("h").limit(LEARN_FROM)
-    sample = written(part(1).union(part(0)).drop("h"), "labelled-findings")
-    if sample.select("label").distinct().count() < 2:
-        settled = F.coalesce(settled_label(F.col("value"), F.col("before"), F.col("after")) == 1, F.lit(False))
-        return found.withColumn("probability", settled.cast("double")).withColumn("is_secret", settled)
+    columns = ["value", "before", "after", "path", "named"]
+    seen = features(*(F.col(c) for c in columns))
+    sample = labelled_findings(found.sparkSession)
+    if labelled is not None:
+        part = lambda label: labelled.where(F.col("label") == label).orderBy(F.xxhash64("value", "before")).limit(LEARN_FROM)
+        sample = sample.union(part(1).union(part(0)).select(*columns, F.col("label").cast("double")))
     assemble = VectorAssembler(inputCols=list(seen), outputCol="features")
-    forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=11, labelCol="label").fit(assemble.transform(sample))
-    judged = forest.transform(assemble.transform(found.select("*", *[c.alias(n) for n, c in seen.items()])))
-    return judged.select(*found.columns, vector_to_array("probability")[1].alias("probability"), (F.col("prediction") == 1).alias("is_secret"))
+    sample = written(sample.select("label", *[c.alias(n) for n, c in seen.items()]).coalesce(1), "labelled-findings")
+    forest = RandomForestClassifier(numTrees=60, maxDepth=6, seed=11, labelCol="label").fit(assemble.transform(sample))
+    judged = forest.transform(assemble.transform(found.select(F.struct("*").alias("finding"), *[c.alias(n) for n, c in seen.items()])))
+    return judged.select("finding.*", vector_to_array("probability")[1].alias("probability"), (F.col("prediction") == 1).alias("is_secret"))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None = "source", labelled: DataFrame | None = None) -> DataFrame:
@@ -122,10 +131,10 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", path_col: str | None
     """
     found = written(find_candidates(docs, text_col, path_col).drop("row"), "findings")
     secrets = judge_findings(found, labelled).where("is_secret").groupBy("key").agg(F.collect_set("number").alias("numbers"))
-    text, others = F.coalesce(F.col(text_col), F.lit("")), [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("text"), F.xxhash64(*others, text).alias("key"))
-    values, between = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE)
-    parts = F.zip_with(between, F.transform(values, lambda v, i: F.when(F.array_contains("numbers", i), REDACTED).otherwise(v)), lambda b, v: F.concat(b, F.coalesce(v, F.lit(""))))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("text"), F.xxhash64(*hashable(docs, text_col), text).alias("key"))
+    matches, between = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), F.split("text", CANDIDATE)
+    parts = F.zip_with(between, F.transform(matches, lambda m, i: F.when(F.array_contains("numbers", i), F.concat(lead(m), F.lit(REDACTED))).otherwise(m)), lambda b, v: F.concat(b, F.coalesce(v, F.lit(""))))
     cleaned = F.when(F.col("numbers").isNull(), F.col("row")[text_col]).otherwise(F.array_join(parts, ""))
     return rows.join(secrets, "key", "left").select(*[cleaned.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 

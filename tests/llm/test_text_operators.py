@@ -219,6 +219,19 @@ def test_short_and_plain_credentials_are_redacted(spark):
     assert texts[30:] == plain * 5 + accounts
 
 
+def test_forest_settles_what_an_assignment_does_not(spark):
+    # Made-up texts. Whether a value is assigned to a credential's name does not settle the two names in `plain`, nor the run in `alone`.
+    secret = ['token_for_the_production_database = "hunter2hunter2"', "secret_key_base_of_staging_env: hunter2x", 'config["password"] = "Plum;Jar4"']
+    plain = ['password_hint = "please enter your new password"', 'token_name = "user-refresh-token"', "sold as item " + "ab12cd34" * 5]
+    alone = ["the api key VT5KX9QZ2MRL7WPB4HND leaked"]
+    docs = spark.createDataFrame([(i, t, "src", {"k": 1}) for i, t in enumerate(secret + plain + alone)], "`doc.id` int, text string, source string, extra map<string,int>")
+    got = [r.text for r in secret_forest.redact_secrets(docs).orderBy("`doc.id`").collect()]
+    assert got[:3] == ['token_for_the_production_database = "<secret>"', "secret_key_base_of_staging_env: <secret>", 'config["password"] = "<secret>"']
+    assert got[3:] == [*plain, "the api key <secret> leaked"]
+    assert secret_forest.redact_secrets(docs.limit(0)).count() == 0
+    assert secret_forest.labelled_findings(spark).count() == len(secret_forest.FINDINGS)
+
+
 def test_one_kind_of_finding_is_judged_by_its_surroundings(spark):
     # Made-up account numbers, identifiers and credentials.
     plain = [f"account {10**15 + i} paid, see item {hashlib.sha1(str(i).encode()).hexdigest()}" for i in range(5)]
