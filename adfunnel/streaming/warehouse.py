@@ -13,9 +13,10 @@ from ..functions.stages import is_stage
 from ..functions.time_buckets import MICROS_PER_DAY, floor_div, seconds_between, utc_date
 from ..operators.messages import decode_records, latest_per_id, storable
 from ..operators.watermarks import utc_moment
-from ..plans.loads import CycleResult, build_fact, incremental_cycle
+from ..plans.loads import CycleResult, build_fact, incremental_cycle, stored_mark
 from ..schemas import TRACKING_COLUMNS
 from ..session import run_folder
+from ..sources.parts import PartTable
 from ..sources.tables import read_table
 from ..sources.topic import read_topic_stream
 from ..sources.warehouse import read_fact_or_empty, replace_fact_dates
@@ -52,6 +53,17 @@ def replay(messages: DataFrame, times: list[int], i: int, paths: StreamPaths, to
     stream_ingest(read_topic_stream(messages.sparkSession, f"{topic}/*", max_files_per_trigger=FILES_PER_REPLAY), paths)
 
 
+def events_since(store: PartTable, mark: dt.datetime) -> DataFrame:
+    """The stored events of every bucket that may hold one at or after ``mark``; the store's log tells which.
+
+    All records of an id share a bucket, so each event is the same as in the whole store.
+    """
+    since = (mark - utc_moment(0)) // dt.timedelta(microseconds=1)
+    live = store.parts()
+    recent = {p["bucket"] for p in live if p["latest_us"] is not None and p["latest_us"] >= since}
+    return store.merge(store.read([p for p in live if p["bucket"] in recent])).select(*TRACKING_COLUMNS)
+
+
 def topic_to_fact(
     messages: DataFrame, job: DataFrame, root: str, times: list[int], pause_seconds: float = 60.0, most: int | None = None
 ) -> list[CycleResult]:
@@ -73,7 +85,8 @@ def topic_to_fact(
         replay(messages, times, i, paths, f"{root}/topic")
         # The log of the store tells if there is anything new; only then are events read.
         latest = max((p["latest_us"] for p in store.parts() if p["latest_us"] is not None), default=0)
-        _, result = incremental_cycle(store.current().select(*TRACKING_COLUMNS), job, f"{root}/fact", utc_moment(latest))
+        events = events_since(store, stored_mark(spark, f"{root}/fact"))
+        _, result = incremental_cycle(events, job, f"{root}/fact", utc_moment(latest))
         results.append(result)
         log = spark.range(1).select(F.lit(i).alias("cycle"), F.lit(result.loaded).alias("loaded"), F.lit(result.seconds).alias("seconds"))
         log.write.mode("append").parquet(f"{root}/cycles")

@@ -12,7 +12,7 @@ from adfunnel.sources.tables import read_table
 from adfunnel.sources.topic import read_topic_stream
 from adfunnel.sources.warehouse import fact_table, read_fact
 from adfunnel.streaming import jobs, warehouse
-from adfunnel.streaming.ingest import StreamPaths, dedup_first_seen_stream, read_event_store, read_forwarded, stream_ingest
+from adfunnel.streaming.ingest import StreamPaths, dedup_first_seen_stream, event_table, read_event_store, read_forwarded, stream_ingest
 
 from .compare import data_dir
 from .test_streaming import U, batch_store, same, split_topic
@@ -51,6 +51,18 @@ def test_daily_loads_go_on_after_a_stop(spark):
     assert read_fact(spark, f"{whole}/fact").agg(F.sum("spend_hour")).first()[0] == 1 + 5 + 2
 
 
+def test_a_load_reads_only_buckets_with_new_events(spark):
+    # Made-up events whose ids name 1 to 4 January; the first one's id comes again with a later time.
+    ids = ["868b6680-%s-11ee-8000-000000000001" % mid for mid in ("a88c", "a955", "aa1e", "aae7")]
+    store = event_table(spark, tempfile.mkdtemp(prefix="since-"))
+    for n, (u, day) in enumerate([*zip(ids, (1, 2, 3, 4)), (ids[0], 3)]):
+        store.add(spark.createDataFrame([(u, dt.datetime(2024, 1, day, 9), 1, "click", n, 1, 1, 1, dt.datetime(2024, 1, 5), 0, n)], store.schema), n)
+    mark = dt.datetime(2024, 1, 3, 9, tzinfo=dt.timezone.utc)
+    got = warehouse.events_since(store, mark)
+    assert sorted((r.create_time, r.ts.day, r.bid) for r in got.collect()) == sorted([(ids[0], 3, 4), (ids[2], 3, 2), (ids[3], 4, 3)])
+    assert len(got.inputFiles()) == 4 < len(store.read().inputFiles())
+
+
 def test_audit_accounts_for_every_record(spark):
     folder = data_dir("odd")
     messages = read_table(spark, folder, "messages")
