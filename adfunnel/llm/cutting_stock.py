@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .bpe_transducer import byte_alphabet
-from .piece_rounds import REMEMBERED_CHARACTERS, PieceRounds
-from .text import UNICODE_BLANKS, read_documents, written
+from .piece_rounds import REMEMBERED_CHARACTERS, PairTable, PieceRounds
+from .text import read_documents, written
 
 SEQUENCE_TOKENS = 4096
 #: End-of-document id appended to each document.
@@ -34,10 +36,43 @@ FINE = 64
 TOLERANCE = 5e-3
 #: Documents whose words are encoded together.
 DOCUMENTS_AT_ONCE = 256
+#: Words merged in the same rounds, whose arrays then stay small.
+WORDS_AT_ONCE = 1 << 13
 #: Latin letters that are one character each, in the form that the tokenizer gives them.
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-#: Words in front of a blank or a plain stop, and else all up to the next blank.
-CHUNKS = re.compile(f"{LATIN_WORD.pattern}(?=[.,;:!?{UNICODE_BLANKS}]|\\Z)|[^{UNICODE_BLANKS}]+")
+#: A letter and a plain stop, between which texts are cut.
+WORD_AND_STOP = re.compile("[A-Za-z][.,;:!?]")
+
+
+def _bytes_in(characters: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it is one of ``characters``."""
+    return np.isin(np.arange(256), list(characters))
+
+
+IS_BLANK, IS_STOP, IS_LETTER = _bytes_in(b" \t\n\v\f\r"), _bytes_in(b".,;:!?"), _bytes_in(string.ascii_letters.encode())
+
+
+def text_chunks(texts: pa.Array, cut_at_stops: bool) -> tuple[pa.StringArray, np.ndarray]:
+    """What stands between ASCII white space in ``texts`` (no nulls), all in one array, and where each text's chunks start and end in it.
+
+    With ``cut_at_stops`` a stop behind a letter starts a chunk of its own, so that
+    a word is the same chunk with and without it.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    solid = ~IS_BLANK[data]
+    starts = np.ones(len(data) + 1, bool)
+    starts[1:-1] = ~solid[:-1]
+    if cut_at_stops:
+        starts[1:-1] |= IS_STOP[data[1:]] & IS_LETTER[data[:-1]]
+    starts[ends] = True
+    first = np.flatnonzero(starts[:-1][solid]).astype(np.int32)
+    before = np.append(0, np.cumsum(solid, dtype=np.int32))[ends]
+    body = data[solid]
+    chunks = pa.StringArray.from_buffers(len(first), pa.py_buffer(np.append(first, np.int32(len(body)))), pa.py_buffer(body))
+    return chunks, np.searchsorted(first, before)
 
 
 def length_classes(capacity: int) -> list[int]:
@@ -132,31 +167,32 @@ def solve_patterns(demand: dict[int, int], widths: list[int], capacity: int) ->
 class _WordMerges(PieceRounds):
     """Merge rounds for words of Latin letters, for tokenizer files with a byte alphabet and word ends."""
 
-    #: Added to the last character of a word, which has symbols of its own.
-    LAST = 0x1000
-
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.size = max(vocab.values()) + 1
-        self.symbol = {c: vocab[c] for c in byte_alphabet()} | {chr(self.LAST + ord(c)): vocab[c + end] for c in byte_alphabet()}
+        self.inside, self.last = (np.array([vocab[c + e] for c in byte_alphabet()]) for e in ("", end))
         self.width = self.size + 0x110000
         left, right, made = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]], np.int64).T
         key = left * self.width + right
         order = np.argsort(key)
         self.keys, self.made, self.rank = key[order], made[order], order
+        self.pairs = PairTable(self.keys)
         made_at = np.full(self.size, -1)
         made_at[made] = np.arange(len(made))
         self.hasty = np.zeros(self.size, bool)
         for part in (left, right):
             self.hasty[part[np.arange(len(made)) <= made_at[part]]] = True
-        self.alphabet = dict(enumerate(byte_alphabet()))
 
     def ids(self, words: list[str], id_type: str) -> list[bytes]:
         """The ids of each word as bytes."""
-        spelt = (w if w.isascii() else w.encode().decode("latin-1").translate(self.alphabet) for w in words)
-        symbols, ends = self.merged([w[:-1] + chr(self.LAST + ord(w[-1])) for w in spelt])
+        spelt = [w.encode() for w in words]
+        lengths = np.fromiter(map(len, spelt), np.int64, len(spelt))
+        data, last = np.frombuffer(b"".join(spelt), np.uint8), np.cumsum(lengths) - 1
+        symbols = self.inside[data]
+        symbols[last] = self.last[data[last]]
+        symbols, ends = self.rounds(symbols, lengths)
         data, width = symbols.astype(id_type).tobytes(), np.dtype(id_type).itemsize
         return [data[width * a : width * b] for a, b in zip([0, *ends], ends)]
 
@@ -179,20 +215,35 @@ class _ChunkIds(dict):
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.merges = _WordMerges(tokenizer_file)
         self.room = REMEMBERED_CHARACTERS
-
-    def learn(self, chunks: set[str]) -> None:
+        self.cut_at_stops = not any(WORD_AND_STOP.search(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; every distinct chunk is looked up once."""
+        chunks, bounds = text_chunks(texts, self.cut_at_stops)
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[bounds]
+        data = memoryview(ids.buffers()[2] or b"")
+        return (bytes(data[a:b]) for a, b in zip(ends, ends[1:]))
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encodes the chunks, all different, that are not known yet."""
         new = [c for c in chunks if c not in self]
         self.room -= sum(map(len, new))
         if self.room < 0:
             self.clear()
-            new = list(chunks)
+            new = chunks
             self.room = REMEMBERED_CHARACTERS - sum(map(len, new))
         words, others = [], []
         for c in new:
             (words if LATIN_WORD.fullmatch(c) else others).append(c)
         if words:
             lower = list({w.lower() for w in words})
-            ids = dict(zip(lower, self.merges.ids(lower, self.id_type)))
+            ids = {}
+            for part in (lower[i : i + WORDS_AT_ONCE] for i in range(0, len(lower), WORDS_AT_ONCE)):
+                ids.update(zip(part, self.merges.ids(part, self.id_type)))
             self.update((w, ids[w.lower()]) for w in words)
         # Encoding parts together, set apart by a special token, costs a third of encoding each alone.
         apart = [c for c in others if not self.mark or self.mark in c]
@@ -230,11 +281,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
         for whole in batches:
             for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
                 batch = whole.slice(at, DOCUMENTS_AT_ONCE)
-                texts = [CHUNKS.findall(t or "") for t in batch.column(1).to_pylist()]
-                encoder.learn(set().union(*texts))
+                texts = encoder.encode(batch.column(1).fill_null(""))
                 rows, columns = [], [[] for _ in range(8)]
-                for row, chunks in enumerate(texts):
-                    ids = b"".join(map(encoder.__getitem__, chunks)) + end
+                for row, ids in enumerate(texts):
+                    ids += end
                     tokens = len(ids) // width
                     for start in range(0, tokens, capacity):
                         length = min(capacity, tokens - start)

@@ -41,6 +41,35 @@ BLOCK = 1 << 19
 codecs.register_error("sign-per-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
+class PairTable:
+    """Finds many keys at once in an array of distinct ones, by hashing."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.bits = max(4, (8 * len(keys)).bit_length())
+        self.places = np.full(1 << self.bits, -1, np.int32)
+        left, slot = np.arange(len(keys), dtype=np.int32), self._slots(keys)
+        while len(left):
+            free = self.places[slot] < 0
+            self.places[slot[free]] = left[free]
+            lost = self.places[slot] != left
+            left, slot = left[lost], (slot[lost] + 1) & (len(self.places) - 1)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or of any other one if it is not there."""
+        slot = self._slots(keys)
+        found = self.places[slot]
+        again = np.flatnonzero((found >= 0) & (self.keys[found] != keys))
+        while len(again):
+            slot[again] = (slot[again] + 1) & (len(self.places) - 1)
+            found[again] = self.places[slot[again]]
+            again = again[(found[again] >= 0) & (self.keys[found[again]] != keys[again])]
+        return found
+
+
 class PieceRounds:
     """Encoder and decoder of one model file."""
 
@@ -69,6 +98,7 @@ class PieceRounds:
         self.width = size + 0x110000
         order = np.argsort(left * self.width + right)
         self.keys, self.made = (left * self.width + right)[order], made[order]
+        self.pairs = PairTable(self.keys)
         self.rank = rank[self.made]
         # A piece is hasty if a pair that it opens may come before the next place where the piece occurs.
         self.hasty = np.zeros(size, bool)
@@ -100,12 +130,16 @@ class PieceRounds:
         codes = {c: self.symbol.get(c, self.size + ord(c)) for c in set().union(*words)}
         codes[" "] = self.symbol.get(MARK, self.size + ord(MARK))
         symbols = np.fromiter(map(codes.__getitem__, chain.from_iterable(words)), np.int64)
-        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        return self.rounds(symbols, np.fromiter(map(len, words), np.int64, len(words)))
+
+    def rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """What :meth:`merged` returns, for words given as their symbols, one word after the other, and their lengths."""
+        words, word = len(lengths), np.repeat(np.arange(len(lengths)), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
             key = np.full(len(symbols), -1)
             key[:-1] = np.where(word[1:] == word[:-1], symbols[:-1] * self.width + symbols[1:], -1)
-            found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found = self.pairs.find(key)
             rank = np.where(self.keys[found] == key, self.rank[found], NO_RANK)
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             lengths = np.diff(np.r_[starts, len(word)])
@@ -130,7 +164,7 @@ class PieceRounds:
             symbols, word = symbols[left], word[left]
         word, symbols = (np.concatenate(a) for a in zip(*done))
         order = np.argsort(word, kind="stable")
-        return symbols[order], np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+        return symbols[order], np.cumsum(np.bincount(word, minlength=words)).tolist()
 
     def _with_bytes(self, symbols: list[int]) -> tuple[int, ...]:
         """Ids of symbols, those without a piece spelt in bytes."""

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -167,6 +168,18 @@ def test_packing_places_each_token_once(docs):
     assert sum(map(len, packed.values())) == sum(lengths.values())
 
 
+def test_chunks_encode_like_whole_texts():
+    # Made-up texts with stops, blanks and letters in unusual places.
+    texts = ["", " ", "Word, word. word", "a.b..c?!d  e;'s. don't.'re", "\tÉté;\u00a0été é.\u2003x\x1cy\x85z\n", "e\u0301. .\u0301a.\u0301", "<|endoftext|>.a<|endoftext|>", "日本語. ß:ÿ! 12.5", "straße" * 400, "x" * 3000 + "."]
+    encoder = cutting_stock._ChunkIds(TOKENIZER)
+    column = pa.array(["before", *texts, "behind"]).slice(1, len(texts))
+    found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(column)]
+    assert found == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    chunks, bounds = cutting_stock.text_chunks(column.slice(0, 3), cut_at_stops=True)
+    # With a stop or without, a word is one chunk, so that it is encoded once.
+    assert chunks.to_pylist() == ["Word", ",", "word", ".", "word"] and bounds.tolist() == [0, 0, 0, 5]
+
+
 def test_quality_counts(docs):
     got = by_id(divergence_rules.quality_verdicts(docs), "doc_id")
     for i, t in enumerate(TEXTS):
