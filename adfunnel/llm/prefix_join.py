@@ -34,6 +34,8 @@ MOST_MATCHES = 4
 #: Bytes kept of each shingle's hash for comparing two sets.
 KEPT_BYTES = 6
 REMEMBERED_WORDS = 600_000
+#: Bits that say which ids a join may find.
+ID_BITS = 1 << 25
 
 
 class WordHashes(dict):
@@ -151,6 +153,20 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sets, f"id bigint, n int, digest binary, prefix array<bigint>, asked int, {marks}")
 
 
+def _may_be_in(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """``rows`` with a column ``maybe``, false only where ``column`` is surely not in ``ids`` (id, no nulls).
+
+    Ids are hashed to the bits of a table of at most 4 MB, which every task gets. Joins
+    then need to move only the rows that may find a partner, and decide about them exactly.
+    """
+    place = lambda c: F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(ID_BITS)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(place("id")).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place("id"))).alias("_bits"))
+    at = F.bitmap_bit_position(place(column))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("_part", F.bitmap_bucket_number(place(column))).join(F.broadcast(bits), "_part", "left").withColumn("maybe", held).drop("_part", "_bits")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough; only the sets of documents in ``pairs`` are made."""
     pairs = written(pairs, "candidate-pairs")
@@ -175,7 +191,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    sets = written(docs.select("id", "text").join(ids, "id", "left_semi").mapInArrow(packed, "id bigint, kept binary"), "compared-sets")
+    texts = _may_be_in(docs.select("id", "text"), "id", ids).where("maybe").drop("maybe")
+    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(packed, "id bigint, kept binary"), "compared-sets")
     left, right = (sets.select(F.col("id").alias(i), F.col("kept").alias(k)) for i, k in (("a", "x"), ("b", "y")))
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(compared, "a bigint, b bigint")
 
@@ -237,6 +254,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", "n", F.coalesce("component", "first").alias("component"))
 
 
+def without_ids(docs: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``column`` is in ``ids`` (id, no nulls); only rows that may be in it are moved."""
+    key = f"`{column}`"
+    marked = _may_be_in(docs.select(F.struct("*").alias("row"), F.col(key).alias("_id")), "_id", ids)
+    unsure = marked.where("maybe").join(ids, F.col("_id") == F.col("id"), "left_anti")
+    return marked.where("not maybe").union(unsure).select("row.*")
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, the one with the smallest doc_id, of each group of near copies.
 
@@ -244,8 +269,8 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     known = docs.where(F.col("doc_id").isNotNull())
     found = near_copies(known.select(F.col("doc_id").cast("bigint").alias("id"), "text"))
-    copies = found.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = written(found.where("id <> component").select("id").distinct(), "near-copies")
+    return without_ids(docs, "doc_id", copies)
 
 
 def run_prefix_join(spark: SparkSession, data_dir: str) -> DataFrame:

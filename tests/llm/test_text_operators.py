@@ -73,6 +73,18 @@ def test_near_copies(docs):
     assert {i: (r.n, r.component) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_rows_without_a_partner_stay_where_they_are(spark):
+    # Made-up ids: repeated, null and negative ones, and column names that clash.
+    rows = spark.createDataFrame([(None if i % 50 == 0 else i // 2 - 200, "t", i) for i in range(1000)], "`doc.id` bigint, id string, maybe int")
+    ids = spark.createDataFrame([(i,) for i in range(-200, 300, 10)], "id bigint")
+    left = prefix_join.without_ids(rows, "doc.id", ids)
+    assert left.columns == rows.columns
+    assert sorted(r[2] for r in left.collect()) == [r[2] for r in rows.collect() if r[0] is None or r[0] % 10]
+    marked = prefix_join._may_be_in(rows.select(F.col("`doc.id`").alias("a")), "a", ids).where("maybe").collect()
+    assert {r.a for r in marked} >= {r[0] for r in rows.collect() if r[0] is not None and r[0] % 10 == 0} and len(marked) < 120
+    assert prefix_join.without_ids(rows, "doc.id", ids.limit(0)).count() == 1000
+
+
 def test_large_groups_of_edited_copies(spark):
     # Made-up copies with so many edits that most of them resemble only some of the others.
     rng, texts = random.Random(5), []
