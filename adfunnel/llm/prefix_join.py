@@ -167,6 +167,14 @@ def _may_be_in(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return rows.withColumn("_part", F.bitmap_bucket_number(place(column))).join(F.broadcast(bits), "_part", "left").withColumn("maybe", held).drop("_part", "_bits")
 
 
+def without_ids(docs: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``column`` is in ``ids`` (id, no nulls); only rows that may be in it are moved."""
+    key = f"`{column}`"
+    marked = _may_be_in(docs.select(F.struct("*").alias("row"), F.col(key).alias("_id")), "_id", ids)
+    unsure = marked.where("maybe").join(ids, F.col("_id") == F.col("id"), "left_anti")
+    return marked.where("not maybe").union(unsure).select("row.*")
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough; only the sets of documents in ``pairs`` are made."""
     pairs = written(pairs, "candidate-pairs")
@@ -211,7 +219,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     equal = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"))
     members = sets.select("id", "n", "digest").join(equal, "digest", "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     members = written(members, "equal-sets")
-    firsts = sets.join(members.where("id = first").select("id").distinct(), "id", "left_semi")
+    others = members.where("id <> first").select("id").distinct().join(members.where("id = first"), "id", "left_anti")
+    firsts = without_ids(sets, "id", others)
     tokens = firsts.select("id", "n", "asked", F.posexplode("prefix").alias("at", "token"))
 
     # The document in which a shingle comes earliest has the fewest rare shingles of its own, and resembles most others.
@@ -254,14 +263,6 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", "n", F.coalesce("component", "first").alias("component"))
 
 
-def without_ids(docs: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``column`` is in ``ids`` (id, no nulls); only rows that may be in it are moved."""
-    key = f"`{column}`"
-    marked = _may_be_in(docs.select(F.struct("*").alias("row"), F.col(key).alias("_id")), "_id", ids)
-    unsure = marked.where("maybe").join(ids, F.col("_id") == F.col("id"), "left_anti")
-    return marked.where("not maybe").union(unsure).select("row.*")
-
-
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, the one with the smallest doc_id, of each group of near copies.
 
