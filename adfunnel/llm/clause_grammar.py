@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from .text import read_documents
+from .text import in_turn, read_documents
 
 #: Words that aim a clause at somebody, deny it, or report what somebody said (English, French, German, Spanish).
 TARGETS = "you your they them he she him her people tu toi vous ils du dich euch ihr sie tú usted ustedes ellos"
@@ -177,7 +177,7 @@ def scored_rows(docs: DataFrame, grammar: tuple[dict[str, float], np.ndarray], t
 
     def scored(batches):
         lexicon = Lexicon(stems)
-        for batch in batches:
+        for batch in in_turn(batches):
             sums = (sum(a * b for a, b in zip(model, clause_features(t.as_py() or "", lexicon))) for t in batch.column(1))
             scores = [1 / (1 + math.exp(-max(-30.0, min(30.0, s)))) for s in sums]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["row", "score"])

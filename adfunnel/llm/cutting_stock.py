@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .bpe_transducer import byte_alphabet
 from .piece_rounds import REMEMBERED_CHARACTERS, PairTable, PieceRounds
-from .text import read_documents, written
+from .text import in_turn, read_documents, written
 
 SEQUENCE_TOKENS = 4096
 #: End-of-document id appended to each document.
@@ -205,6 +205,8 @@ class _ChunkIds(dict):
     """
 
     def __init__(self, tokenizer_file: str):
+        # Spark runs a task on each core, so threads of the library's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -278,7 +280,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
         encoder, task, seen = _encoders[tokenizer_file], TaskContext.get().partitionId(), Counter()
         end = np.array([END_OF_DOCUMENT], encoder.id_type).tobytes()
         width = len(end)
-        for whole in batches:
+        for whole in in_turn(batches):
             for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
                 batch = whole.slice(at, DOCUMENTS_AT_ONCE)
                 texts = encoder.encode(batch.column(1).fill_null(""))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .text import read_documents, written
+from .text import in_turn, read_documents, written
 
 #: Counters of shingles, which show the very common ones, and of words. A language's words grow far more slowly than
 #: its texts, so their table need not grow; what shares a counter only costs time.
@@ -95,7 +95,7 @@ def _sketch(texts: DataFrame, size: int) -> np.ndarray:
 
     def counts(batches):
         hashes, total = WordHashes(), np.zeros(SKETCH + WORDS, np.int64)
-        for batch in batches:
+        for batch in in_turn(batches):
             for text in batch.column(0):
                 h = word_hashes(text.as_py() or "", hashes)
                 np.add.at(total, _shingle_counter(np.unique(run_of_shingles(h, size))), 1)
@@ -122,7 +122,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def sets(batches):
         hashes, seen = WordHashes(), sketch.value
         usual = int(np.median(seen[:SKETCH]))
-        for batch in batches:
+        for batch in in_turn(batches):
             sizes, digests, prefixes, matches, marks = [], [], [], [], []
             for text in batch.column(1):
                 h = word_hashes(text.as_py() or "", hashes)
@@ -182,13 +182,13 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 
     def packed(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in in_turn(batches):
             sets = (shingle_hashes(t.as_py() or "", hashes, size).view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes() for t in batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(sets), pa.binary())], ["id", "kept"])
 
     def compared(batches):
         unpack = lambda b: np.pad(np.frombuffer(b, np.uint8).reshape(-1, KEPT_BYTES), ((0, 0), (0, 8 - KEPT_BYTES))).view(np.uint64).ravel()
-        for batch in batches:
+        for batch in in_turn(batches):
             good, last, x = [], None, None
             for a, p, q in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
                 if a != last:

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -192,6 +194,26 @@ def test_chunks_encode_like_whole_texts():
     assert chunks.to_pylist() == ["Word", ",", "word", ".", "word"] and bounds.tolist() == [0, 0, 0, 5]
 
 
+def test_encoding_starts_no_threads():
+    # Each thread would add to the memory of every Python worker, while Spark already keeps all cores busy.
+    code = """if True:
+        import os, sys
+        import pyarrow as pa
+        from adfunnel.llm import cutting_stock
+        encoder = cutting_stock._ChunkIds(sys.argv[1])
+        before = len(os.listdir("/proc/self/task"))
+        list(encoder.encode(pa.array([f"{i}-{i * 7}" for i in range(5000)])))
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert subprocess.run([sys.executable, "-c", code, TOKENIZER], env=env, capture_output=True, text=True, check=True).stdout.strip() == "0"
+
+
+def test_labelled_findings_start_no_python_workers(spark):
+    found = secret_forest.labelled_findings(spark)
+    assert found.count() and "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_counts(docs):
     got = by_id(divergence_rules.quality_verdicts(docs), "doc_id")
     for i, t in enumerate(TEXTS):
